@@ -11,6 +11,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 
+class Cte(str):
+    """Text of one or more common table expressions, with the ones it reads."""
+
+    deps: tuple = ()
+
+    def __new__(cls, text: str, *deps: str):
+        obj = super().__new__(cls, text)
+        obj.deps = deps
+        return obj
+
+
 def with_ctes(ctes: Sequence[str], body: str) -> str:
     """A statement ``WITH <ctes> <body>``; shared dependencies are listed once, in order."""
     seen: list[str] = []
@@ -21,17 +32,13 @@ def with_ctes(ctes: Sequence[str], body: str) -> str:
     return "WITH " + ",\n".join(s.strip() for s in seen) + "\n" + body.strip() + "\n"
 
 
-_DEPENDS: dict[str, list[str]] = {}
-
-
-def _cte(text: str, *depends: str) -> str:
-    _DEPENDS[text] = list(depends)
-    return text
+def _cte(text: str, *depends: str) -> Cte:
+    return Cte(text, *depends)
 
 
 def _expand(c: str) -> list[str]:
     out: list[str] = []
-    for d in _DEPENDS.get(c, []):
+    for d in getattr(c, "deps", ()):
         for x in _expand(d):
             if x not in out:
                 out.append(x)
@@ -318,3 +325,20 @@ bucketed AS (
 )""",
     RECOMMENDATIONS_CTE,
 )
+
+VALID_MOVEMENT_CANDIDATES_CTE = _cte(
+    f"""
+candidates AS (
+  SELECT * FROM (SELECT {_MOVEMENT_SELECT} FROM movement)
+  WHERE week_end_date IS NOT NULL AND store_num IS NOT NULL AND upc IS NOT NULL
+    AND units IS NOT NULL AND units >= 0
+    AND feature IN (0, 1) AND display IN (0, 1) AND tpr_only IN (0, 1)
+)"""
+)
+
+
+def movement_only(cte: str) -> Cte:
+    """The same expression over movement loads alone, without workbook deliveries."""
+    if cte is VALID_CANDIDATES_CTE:
+        return VALID_MOVEMENT_CANDIDATES_CTE
+    return Cte(str(cte), *[movement_only(d) for d in getattr(cte, "deps", ())])
