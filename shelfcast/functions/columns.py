@@ -56,9 +56,9 @@ def any_promo(*flags: str | Column) -> Column:
 
 
 def ratio_or_zero(num: str | Column, den: str | Column) -> Column:
-    """num / den when den > 0, else 0.0 (NULL or zero divisors give 0.0)."""
+    """num / den when den > 0, else 0.0; NULL or zero divisors and a NULL numerator give 0.0."""
     num, den = col(num), col(den)
-    return F.when(den > 0, num / den).otherwise(F.lit(0.0))
+    return F.when(den > 0, F.coalesce(num / den, F.lit(0.0))).otherwise(F.lit(0.0))
 
 
 def calendar_year(d: str | Column) -> Column:

@@ -78,9 +78,13 @@ def latest_per_key(df: DataFrame, key: Sequence[str] = KEY, order: Sequence[str]
     """
     key = list(key)
     rest = [c for c in df.columns if c not in key and c not in order]
+    group = list(key)
     if cluster_by:
         df = df.repartition(*cluster_by)
-    winners = df.groupBy(*key).agg(F.max(F.struct(*order, *rest)).alias("_w"))
+        # Grouping on the clustering columns first leaves each partition sorted
+        # by series and week, the order a later series window needs.
+        group = [*cluster_by, *[k for k in key if k not in cluster_by]]
+    winners = df.groupBy(*group).agg(F.max(F.struct(*order, *rest)).alias("_w"))
     return winners.select(*[F.col(c) if c in key else F.col(f"_w.{c}").alias(c) for c in df.columns])
 
 

@@ -10,7 +10,7 @@ from shelfcast.operators import split
 from shelfcast.operators.frame import frame_sort_order
 from shelfcast.operators.metrics import evaluate_forecast
 from shelfcast.plans import inputs
-from shelfcast.plans.sql import CURRENT_CTE, CUT_CTE, MODEL_FRAME_CTE, with_ctes
+from shelfcast.plans.sql import CURRENT_CTE, CURRENT_FEATURES_CTE, CUT_CTE, MODEL_FRAME_CTE, with_ctes
 from shelfcast.schemas import KEY, MODEL_FRAME_COLUMNS
 from shelfcast.sources.tables import write_table
 
@@ -114,22 +114,24 @@ FROM current_rows GROUP BY week_end_date
 """,
 )
 
-DISCOUNT_PCT_SQL = with_ctes([MODEL_FRAME_CTE], "SELECT week_end_date, store_num, upc, price, base_price, discount_pct FROM frame_base")
+DISCOUNT_PCT_SQL = with_ctes(
+    [CURRENT_FEATURES_CTE], "SELECT week_end_date, store_num, upc, price, base_price, discount_pct FROM current_features"
+)
 
 PROMO_FLAGS_SQL = with_ctes(
-    [MODEL_FRAME_CTE],
-    "SELECT week_end_date, store_num, upc, is_promo, promo_feature, promo_display, promo_tpr_only FROM frame_base",
+    [CURRENT_FEATURES_CTE],
+    "SELECT week_end_date, store_num, upc, is_promo, promo_feature, promo_display, promo_tpr_only FROM current_features",
 )
 
-QC_RATIOS_SQL = with_ctes([MODEL_FRAME_CTE], "SELECT week_end_date, store_num, upc, units_per_visit, visits_per_hh FROM frame")
+QC_RATIOS_SQL = with_ctes([CURRENT_FEATURES_CTE], "SELECT week_end_date, store_num, upc, units_per_visit, visits_per_hh FROM current_features")
 
-DEMAND_LAGS_SQL = with_ctes([MODEL_FRAME_CTE], "SELECT week_end_date, store_num, upc, units_lag_1, units_lag_4 FROM frame")
+DEMAND_LAGS_SQL = with_ctes([CURRENT_FEATURES_CTE], "SELECT week_end_date, store_num, upc, units_lag_1, units_lag_4 FROM current_features")
 
-TRAILING_UNITS_MEAN_SQL = with_ctes([MODEL_FRAME_CTE], "SELECT week_end_date, store_num, upc, units_roll_4 FROM frame")
+TRAILING_UNITS_MEAN_SQL = with_ctes([CURRENT_FEATURES_CTE], "SELECT week_end_date, store_num, upc, units_roll_4 FROM current_features")
 
 CONTEXT_LAGS_SQL = with_ctes(
-    [MODEL_FRAME_CTE],
-    "SELECT week_end_date, store_num, upc, price_lag_1, discount_lag_1, visits_lag_1, hhs_lag_1 FROM frame",
+    [CURRENT_FEATURES_CTE],
+    "SELECT week_end_date, store_num, upc, price_lag_1, discount_lag_1, visits_lag_1, hhs_lag_1 FROM current_features",
 )
 
 SERIES_GAP_REPORT_SQL = with_ctes(

@@ -163,13 +163,10 @@ clean_stores AS (
 )"""
 )
 
-MODEL_FRAME_CTE = _cte(
+CURRENT_FEATURES_CTE = _cte(
     """
-frame_base AS (
-  SELECT c.week_end_date, c.store_num, c.upc, c.units, c.visits, c.hhs, c.price, c.base_price,
-         c.feature, c.display, c.tpr_only,
-         s.store_id, s.seg_value_name, s.address_state_prov_code, s.msa_code,
-         p.category, p.sub_category, p.manufacturer, p.product_size,
+current_base AS (
+  SELECT c.*,
          CAST(year(c.week_end_date) AS SMALLINT) AS year,
          CAST(weekofyear(c.week_end_date) AS SMALLINT) AS weekofyear,
          CAST(month(c.week_end_date) AS TINYINT) AS month,
@@ -183,11 +180,8 @@ frame_base AS (
          CAST(c.display AS TINYINT) AS promo_display,
          CAST(c.tpr_only AS TINYINT) AS promo_tpr_only
   FROM current_rows c
-  LEFT JOIN clean_stores s ON c.store_num = s.store_id
-  LEFT JOIN (SELECT DISTINCT upc, category, sub_category, manufacturer, product_size FROM product_lookup) p
-    ON c.upc = p.upc
 ),
-frame AS (
+current_features AS (
   SELECT *,
     coalesce(CAST(lag(units, 1) OVER w AS DOUBLE), 0.0) AS units_lag_1,
     coalesce(CAST(lag(units, 4) OVER w AS DOUBLE), 0.0) AS units_lag_4,
@@ -196,12 +190,30 @@ frame AS (
     coalesce(CAST(lag(discount_pct, 1) OVER w AS DOUBLE), 0.0) AS discount_lag_1,
     coalesce(CAST(lag(visits, 1) OVER w AS DOUBLE), 0.0) AS visits_lag_1,
     coalesce(CAST(lag(hhs, 1) OVER w AS DOUBLE), 0.0) AS hhs_lag_1,
-    CASE WHEN visits > 0 THEN units / visits ELSE 0.0 END AS units_per_visit,
-    CASE WHEN hhs > 0 THEN visits / hhs ELSE 0.0 END AS visits_per_hh
-  FROM frame_base
+    CASE WHEN visits > 0 THEN coalesce(units / visits, 0.0) ELSE 0.0 END AS units_per_visit,
+    CASE WHEN hhs > 0 THEN coalesce(visits / hhs, 0.0) ELSE 0.0 END AS visits_per_hh
+  FROM current_base
   WINDOW w AS (PARTITION BY store_num, upc ORDER BY week_end_date)
 )""",
     CURRENT_CTE,
+)
+
+MODEL_FRAME_CTE = _cte(
+    """
+frame AS (
+  SELECT f.week_end_date, f.store_num, f.upc, f.units, f.visits, f.hhs, f.price, f.base_price,
+         f.feature, f.display, f.tpr_only,
+         s.store_id, s.seg_value_name, s.address_state_prov_code, s.msa_code,
+         p.category, p.sub_category, p.manufacturer, p.product_size,
+         f.year, f.weekofyear, f.month, f.discount_pct, f.is_promo, f.promo_feature, f.promo_display,
+         f.promo_tpr_only, f.units_lag_1, f.units_lag_4, f.units_roll_4, f.price_lag_1, f.discount_lag_1,
+         f.visits_lag_1, f.hhs_lag_1, f.units_per_visit, f.visits_per_hh
+  FROM current_features f
+  LEFT JOIN clean_stores s ON f.store_num = s.store_id
+  LEFT JOIN (SELECT DISTINCT upc, category, sub_category, manufacturer, product_size FROM product_lookup) p
+    ON f.upc = p.upc
+)""",
+    CURRENT_FEATURES_CTE,
     CLEAN_STORES_CTE,
 )
 
