@@ -101,7 +101,9 @@ def restated_keys(movement: DataFrame, workbook_movement: DataFrame | None = Non
     loaded_at. first_units is the earliest candidate's, current_units and
     last_loaded_at the winner's.
     """
-    cands = candidates(movement, workbook_movement)
+    # Partitioning by series once serves both aggregates below, which group by
+    # supersets of (store_num, upc): one shuffle instead of two.
+    cands = candidates(movement, workbook_movement).repartition(*SERIES)
     value_cols = [c for c in MOVEMENT_COLUMNS if c not in LOAD_ORDER]
     per_version = cands.groupBy(*value_cols).agg(
         F.min(F.struct(*LOAD_ORDER)).alias("_first"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.dimensions import join_products, join_stores
 from shelfcast.operators.features import add_calendar, add_lag_features, add_price_promo, add_qc_ratios
+from shelfcast.operators.joins import checked_join
 from shelfcast.schemas import MODEL_FRAME_COLUMNS
 
 STORE_ATTRIBUTES = ("store_id", "seg_value_name", "address_state_prov_code", "msa_code")
@@ -54,7 +55,7 @@ def unmatched_keys(current: DataFrame, stores: DataFrame, products: DataFrame) -
             F.max("week_end_date").alias("last_week"),
         )
         known = dim.select(F.col(dim_key).alias(key)).distinct()
-        return agg.join(known, key, "left_anti").select(
+        return checked_join(agg, known, key, "left_anti").select(
             F.lit(kind).alias("kind"), F.col(key).cast("bigint").alias("key_value"), "fact_rows", "first_week",
             "last_week",
         )

@@ -41,17 +41,19 @@ MISSING_NUMBER = -2.0
 
 @dataclass(frozen=True)
 class DemandModelParams:
-    """Boosted-tree settings: 20 trees of depth 6 with a 0.3 step by default.
+    """Boosted-tree settings: 20 trees of depth 5 with a 0.3 step, each on half the rows.
 
-    Tree learning runs a few distributed jobs per tree level, so the tree count
-    drives the training time; ``LARGE_MODEL`` is the slow, fine-grained preset.
+    Tree learning bins every feature of every sampled row once per tree level,
+    so trees x depth x sampled rows drives the training time; row subsampling
+    halves it at almost no cost in holdout error. ``LARGE_MODEL`` is the slow,
+    fine-grained preset.
     """
 
     max_iter: int = 20
     step_size: float = 0.3
-    max_depth: int = 6
+    max_depth: int = 5
     min_instances_per_node: int = 20
-    subsampling_rate: float = 1.0
+    subsampling_rate: float = 0.5
     feature_subset_strategy: str = "all"
     max_bins: int = 64
     seed: int = 42
@@ -60,7 +62,8 @@ class DemandModelParams:
 
 # Closest MLlib settings to a 2,500-tree, rate-0.03, 63-leaf boosted model with
 # 80% column sampling; slow, for offline runs.
-LARGE_MODEL = DemandModelParams(max_iter=2500, step_size=0.03, feature_subset_strategy="0.8", max_bins=255)
+LARGE_MODEL = DemandModelParams(max_iter=2500, step_size=0.03, max_depth=6, subsampling_rate=1.0,
+                                feature_subset_strategy="0.8", max_bins=255)
 
 
 def _cat(c: str) -> str:

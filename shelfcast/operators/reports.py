@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import discount_bucket
-from shelfcast.schemas import POLICIES
+from shelfcast.schemas import POLICIES, PROMO_FLAGS, SERIES
 
 ZERO_BUCKET = "0.0"
 
@@ -73,3 +73,24 @@ def sweep_summary(recs: DataFrame) -> DataFrame:
         F.avg("revenue_pred").alias("mean_revenue"),
         F.avg("discount_rec").alias("mean_discount"),
     )
+
+
+def promo_lift(frame: DataFrame) -> DataFrame:
+    """Observed promotion lift per category and flag combination.
+
+    Each row's baseline is the mean units of its own series' unpromoted rows, so
+    the lift compares like with like; it is observational, not causal. One row
+    per (category, promo_feature, promo_display, promo_tpr_only): rows, rows
+    with a positive baseline, mean units and mean baseline over those rows, and
+    lift = mean units / mean baseline. The series window reuses the frame's
+    partitioning by (store_num, upc).
+    """
+    series = Window.partitionBy(*SERIES)
+    based = frame.withColumn("_base", F.avg(F.when(F.col("is_promo") == 0, F.col("units"))).over(series))
+    usable = F.col("_base") > 0
+    return based.groupBy("category", *PROMO_FLAGS).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(usable, 1)).alias("based_rows"),
+        F.avg(F.when(usable, F.col("units"))).alias("mean_units"),
+        F.avg(F.when(usable, F.col("_base"))).alias("mean_baseline"),
+    ).withColumn("lift", F.when(F.col("mean_baseline") > 0, F.col("mean_units") / F.col("mean_baseline")))

@@ -47,5 +47,5 @@ def frame(spark: SparkSession, tables_dir: str, with_workbooks: bool = True) ->
 
 
 def materialized_frame(spark: SparkSession, tables_dir: str, with_workbooks: bool = True) -> DataFrame:
-    """The model frame, computed once and checkpointed for jobs that read it several times."""
-    return materialize(frame(spark, tables_dir, with_workbooks))
+    """The model frame, computed once and written under the checkpoint folder for jobs that read it several times."""
+    return materialize(frame(spark, tables_dir, with_workbooks), "model-frame")

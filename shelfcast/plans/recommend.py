@@ -100,19 +100,26 @@ def score_candidates_formula(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _wide(run: RunInputs) -> DataFrame:
+    return pol.wide_in_rows(run.holdout.select(*pol.CONTEXT_COLUMNS), run.config, run.combos())
+
+
 def best_action_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per holdout row, the candidate with the highest predicted revenue."""
-    return pol.best_action(_scored(run_inputs(spark, tables_dir)), "revenue_pred")
+    w = _wide(run_inputs(spark, tables_dir))
+    return w.select(*KEY, "revenue_only.mult_rank", "revenue_only.combo_rank", "revenue_only.revenue_pred")
 
 
 def best_action_penalised(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per holdout row, the candidate with the highest revenue net of penalties."""
-    return pol.best_action(_scored(run_inputs(spark, tables_dir)), "score_penalised")
+    w = _wide(run_inputs(spark, tables_dir))
+    return w.select(*KEY, "penalised.mult_rank", "penalised.combo_rank", "penalised.score_penalised")
 
 
 def recommend_formula(run: RunInputs, contexts: DataFrame | None = None) -> DataFrame:
+    """Formula-scored winners; each context's candidates are built and reduced inside its row."""
     ctx = run.holdout if contexts is None else contexts
-    return pol.recommend(ctx, run.config, run.combos())
+    return pol.recommend_in_rows(ctx, run.config, run.combos())
 
 
 def recommend_actions_formula(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,26 +134,16 @@ def write_recommendations(recs: DataFrame, path: str) -> None:
 
 def policy_revenue_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per holdout row, revenue, discount and promotion given up by the penalised policy."""
-    run = run_inputs(spark, tables_dir)
-    ctx = run.holdout.select(*pol.CONTEXT_COLUMNS).withColumnsRenamed(
-        {"seg_value_name": "seg", "address_state_prov_code": "state"}
-    )
-    scored = pol.score_candidates(pol.candidate_actions(ctx, run.config, run.combos()), pol.formula_scorer, run.config)
-    return pol.revenue_gap(pol.best_actions_wide(scored))
+    return pol.revenue_gap(_wide(run_inputs(spark, tables_dir)))
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and settings of one recommendation run under config 1."""
     run = run_inputs(spark, tables_dir)
     combos = run.combos()
-    ctx = run.holdout.select(*pol.CONTEXT_COLUMNS).withColumnsRenamed(
-        {"seg_value_name": "seg", "address_state_prov_code": "state"}
-    )
-    scored = pol.score_candidates(pol.candidate_actions(ctx, run.config, combos), pol.formula_scorer, run.config)
-    wide = pol.best_actions_wide(scored)
     # Each context with a kept candidate gives one row per policy.
-    recs = wide.agg((F.count(F.lit(1)) * 2).alias("recommendations"))
-    cands = scored.agg(F.count(F.lit(1)).alias("candidates"))
+    recs = _wide(run).agg((F.count(F.lit(1)) * 2).alias("recommendations"))
+    cands = _candidates(run).agg(F.count(F.lit(1)).alias("candidates"))
     contexts = run.holdout.agg(F.count(F.lit(1)).alias("contexts"))
     u = recs.unionByName(cands, allowMissingColumns=True).unionByName(contexts, allowMissingColumns=True)
     c = run.config
@@ -164,7 +161,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sweep(run: RunInputs, spark: SparkSession, tables_dir: str) -> DataFrame:
     configs = pol.policy_configs(read_table(spark, tables_dir, "policy_configs"))
     combos_by_cap = {cap: run.combos(cap) for cap in {c.promo_combo_cap for c in configs}}
-    return pol.recommend_sweep(run.holdout, configs, combos_by_cap)
+    return pol.recommend_sweep_in_rows(run.holdout, configs, combos_by_cap)
 
 
 def recommend_policy_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,6 +52,7 @@ CASES = {
     "discount_share_pivot": (reports.discount_share_pivot, reports.DISCOUNT_SHARE_PIVOT_SQL),
     "full_price_share": (reports.full_price_share, reports.FULL_PRICE_SHARE_SQL),
     "policy_report": (reports.policy_report, reports.POLICY_REPORT_SQL),
+    "promo_lift_by_category": (reports.promo_lift_by_category, reports.PROMO_LIFT_BY_CATEGORY_SQL),
     "encode_categoricals": (model.encode_categoricals, model.ENCODE_CATEGORICALS_SQL),
 }
 
