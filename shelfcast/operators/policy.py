@@ -366,105 +366,6 @@ def recommend_sweep(contexts: DataFrame, configs: Sequence[PolicyConfig], combos
     return recommendations_from_wide(wide, extra_key=("config_id",))
 
 
-# ---------------------------------------------------------------- row-local winners
-
-UnitsFormula = Callable[[Column, Column, Column, Column], Column]
-
-
-def _grid_structs(multipliers: Sequence[float] | Column) -> Column:
-    if isinstance(multipliers, Column):
-        return F.transform(multipliers, lambda m, i: F.struct((i + 1).cast("int").alias("mult_rank"),
-                                                               m.alias("price_mult")))
-    return F.array(*[F.struct(F.lit(i + 1).cast("int").alias("mult_rank"), F.lit(float(m)).alias("price_mult"))
-                     for i, m in enumerate(multipliers)])
-
-
-def winners_in_row(config_grid: Column, config_cap: Column, combos: Column, lambda_discount: Column,
-                   lambda_promo: Column, units: UnitsFormula = formula_units) -> tuple[Column, Column]:
-    """Both policies' winning candidates of a context, computed inside its row.
-
-    The candidates are built as an array (multipliers x combinations), capped,
-    scored with a column formula and reduced with ``array_max`` over structs
-    ordered like the aggregate path (score, then -mult_rank, then -combo_rank),
-    so a formula-scored run needs no shuffle at all. Returns two structs (NULL
-    when no candidate survives the cap).
-    """
-    base = F.col("base_price")
-
-    def candidate(m, k):
-        price = base * m["price_mult"]
-        discount = F.when(base > 0, (base - price) / base).otherwise(F.lit(0.0))
-        is_promo = F.when((k["promo_feature"] == 1) | (k["promo_display"] == 1) | (k["promo_tpr_only"] == 1),
-                          F.lit(1)).otherwise(F.lit(0)).cast("tinyint")
-        return F.struct(
-            price.alias("price"), discount.alias("discount_pct"), m["price_mult"].alias("price_mult"),
-            m["mult_rank"].alias("mult_rank"), k["combo_rank"].alias("combo_rank"),
-            k["promo_feature"].alias("promo_feature"), k["promo_display"].alias("promo_display"),
-            k["promo_tpr_only"].alias("promo_tpr_only"), is_promo.alias("is_promo"),
-        )
-
-    grid = F.flatten(F.transform(config_grid, lambda m: F.transform(combos, lambda k: candidate(m, k))))
-    kept = F.filter(grid, lambda c: c["discount_pct"] <= config_cap)
-
-    def scored(c):
-        u = units(F.col("units_roll_4"), c["discount_pct"], c["promo_feature"], c["promo_display"])
-        revenue = u * c["price"]
-        score = revenue - lambda_discount * c["discount_pct"] - lambda_promo * c["is_promo"]
-        return c.withField("units_pred", u).withField("revenue_pred", revenue).withField("score_penalised", score)
-
-    with_scores = F.transform(kept, scored)
-
-    def best(score_field: str) -> Column:
-        ranked = F.transform(with_scores, lambda c: F.struct(
-            c[score_field].alias("_score"), (-c["mult_rank"]).alias("_m"), (-c["combo_rank"]).alias("_c"),
-            c.alias("w")))
-        return F.array_max(ranked)["w"]
-
-    return best("revenue_pred"), best("score_penalised")
-
-
-def recommend_in_rows(contexts: DataFrame, config: PolicyConfig, combos: Sequence[tuple[int, int, int, int]],
-                      units: UnitsFormula = formula_units) -> DataFrame:
-    """``recommend`` for a column-formula scorer, without expanding candidates into rows."""
-    ctx = contexts.select(*CONTEXT_COLUMNS).withColumnsRenamed(
-        {"seg_value_name": "seg", "address_state_prov_code": "state"}
-    )
-    cap = F.lit(float(config.max_discount_pct) + float(config.tolerance))
-    rev, pen = winners_in_row(_grid_structs(config.price_multipliers), cap, _combo_array(combos),
-                              F.lit(float(config.lambda_discount)), F.lit(float(config.lambda_promo)), units)
-    wide = ctx.select(*KEY, "seg", "state", rev.alias("revenue_only"), pen.alias("penalised")).filter(
-        F.col("revenue_only").isNotNull()
-    )
-    return recommendations_from_wide(wide)
-
-
-def wide_in_rows(contexts: DataFrame, config: PolicyConfig, combos: Sequence[tuple[int, int, int, int]],
-                 units: UnitsFormula = formula_units) -> DataFrame:
-    """Both winners per context as structs, computed inside each row."""
-    cap = F.lit(float(config.max_discount_pct) + float(config.tolerance))
-    rev, pen = winners_in_row(_grid_structs(config.price_multipliers), cap, _combo_array(combos),
-                              F.lit(float(config.lambda_discount)), F.lit(float(config.lambda_promo)), units)
-    return contexts.select(*KEY, rev.alias("revenue_only"), pen.alias("penalised")).filter(
-        F.col("revenue_only").isNotNull()
-    )
-
-
-def recommend_sweep_in_rows(contexts: DataFrame, configs: Sequence[PolicyConfig], combos_by_cap: dict[int, list],
-                            units: UnitsFormula = formula_units) -> DataFrame:
-    """Winners of every policy setting, one row per setting and context, with no shuffle."""
-    ctx = contexts.select(*CONTEXT_COLUMNS).withColumnsRenamed(
-        {"seg_value_name": "seg", "address_state_prov_code": "state"}
-    )
-    per_config = ctx.select("*", F.explode(sweep_array(configs, combos_by_cap)).alias("_cfg"))
-    rev, pen = winners_in_row(_grid_structs(F.col("_cfg.mults")), F.col("_cfg.cap"), F.col("_cfg.combos"),
-                              F.col("_cfg.ld"), F.col("_cfg.lp"), units)
-    wide = per_config.select(F.col("_cfg.config_id").alias("config_id"), *KEY, "seg", "state",
-                             rev.alias("revenue_only"), pen.alias("penalised")).filter(
-        F.col("revenue_only").isNotNull()
-    )
-    return recommendations_from_wide(wide, extra_key=("config_id",))
-
-
 # ---------------------------------------------------------------- sampling
 
 def sample_contexts(holdout: DataFrame, n: int | None, seed: int = 42, key: Sequence[str] = KEY) -> DataFrame:

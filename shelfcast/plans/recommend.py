@@ -101,7 +101,8 @@ def score_candidates_formula(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _wide(run: RunInputs) -> DataFrame:
-    return pol.wide_in_rows(run.holdout.select(*pol.CONTEXT_COLUMNS), run.config, run.combos())
+    """Both policies' winners per context, from one aggregate over the scored candidates."""
+    return pol.best_actions_wide(_scored(run))
 
 
 def best_action_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,9 +118,8 @@ def best_action_penalised(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_formula(run: RunInputs, contexts: DataFrame | None = None) -> DataFrame:
-    """Formula-scored winners; each context's candidates are built and reduced inside its row."""
     ctx = run.holdout if contexts is None else contexts
-    return pol.recommend_in_rows(ctx, run.config, run.combos())
+    return pol.recommend(ctx, run.config, run.combos())
 
 
 def recommend_actions_formula(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,7 +161,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sweep(run: RunInputs, spark: SparkSession, tables_dir: str) -> DataFrame:
     configs = pol.policy_configs(read_table(spark, tables_dir, "policy_configs"))
     combos_by_cap = {cap: run.combos(cap) for cap in {c.promo_combo_cap for c in configs}}
-    return pol.recommend_sweep_in_rows(run.holdout, configs, combos_by_cap)
+    return pol.recommend_sweep(run.holdout, configs, combos_by_cap)
 
 
 def recommend_policy_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
