@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import nan_to_null
-from shelfcast.schemas import FLAGS, KEY, LOAD_ORDER, MOVEMENT_COLUMNS, SERIES
+from shelfcast.schemas import FLAGS, KEY, LOAD_ORDER, MOVEMENT_COLUMNS
 
 
 def normalize_movement(df: DataFrame) -> DataFrame:
@@ -68,13 +68,16 @@ def candidates(movement: DataFrame, workbook_movement: DataFrame | None = None)
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str] = KEY, order: Sequence[str] = LOAD_ORDER,
-                   cluster_by: Sequence[str] | None = SERIES) -> DataFrame:
+                   cluster_by: Sequence[str] | None = None) -> DataFrame:
     """The winning row of each key: greatest ``order``, values unchanged.
 
     The winner is the maximum of a struct led by the order columns, an
-    aggregate rather than a sort of every key's rows. With ``cluster_by`` (a
-    subset of the key) the rows are hash-partitioned by it first, so a later
-    window or aggregate on the same columns needs no further shuffle.
+    aggregate whose partial step runs before the shuffle: exact repeats of a
+    load collapse in the task that read them, so a key repeated millions of
+    times never lands whole in one task. ``cluster_by`` (a subset of the key)
+    instead hash-partitions the raw rows by it first, which saves the next
+    shuffle of a window on those columns but gives up that map-side collapse;
+    use it only where repeats are known to be few.
     """
     key = list(key)
     rest = [c for c in df.columns if c not in key and c not in order]
@@ -89,7 +92,7 @@ def latest_per_key(df: DataFrame, key: Sequence[str] = KEY, order: Sequence[str]
 
 
 def current_movement(movement: DataFrame, workbook_movement: DataFrame | None = None,
-                     cluster_by: Sequence[str] | None = SERIES) -> DataFrame:
+                     cluster_by: Sequence[str] | None = None) -> DataFrame:
     """One current row per (week_end_date, store_num, upc): the latest valid load."""
     return latest_per_key(candidates(movement, workbook_movement), cluster_by=cluster_by)
 
@@ -101,9 +104,9 @@ def restated_keys(movement: DataFrame, workbook_movement: DataFrame | None = Non
     loaded_at. first_units is the earliest candidate's, current_units and
     last_loaded_at the winner's.
     """
-    # Partitioning by series once serves both aggregates below, which group by
-    # supersets of (store_num, upc): one shuffle instead of two.
-    cands = candidates(movement, workbook_movement).repartition(*SERIES)
+    # Both aggregates combine map-side before their shuffles, so repeated
+    # copies of one row never gather in one task.
+    cands = candidates(movement, workbook_movement)
     value_cols = [c for c in MOVEMENT_COLUMNS if c not in LOAD_ORDER]
     per_version = cands.groupBy(*value_cols).agg(
         F.min(F.struct(*LOAD_ORDER)).alias("_first"),

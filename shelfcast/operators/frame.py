@@ -1,8 +1,10 @@
 """The weekly model frame: current sales rows with store and product attributes and features.
 
-Physical plan: the current rows are hash-partitioned once by (store_num, upc);
-the key merge, the broadcast dimension joins and the series window all reuse
-that partitioning, so the fact side is shuffled exactly once.
+Physical plan: loads are merged per key by an aggregate that combines
+map-side (so repeated copies never gather in one task), the lookups are joined
+by size-checked broadcasts that keep the fact side in place, and one exchange on
+(store_num, upc) feeds a single sort and a single window for all lag and
+rolling columns.
 """
 
 from __future__ import annotations
