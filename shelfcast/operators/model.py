@@ -121,7 +121,9 @@ def category_labels(slots: DataFrame) -> dict[str, list[str]]:
     return labels
 
 
-def input_stage(numeric: Sequence[str] = NUMERIC_INPUTS, categorical: Sequence[str] = CATEGORICAL_INPUTS) -> SQLTransformer:
+def input_stage(numeric: Sequence[str] = NUMERIC_INPUTS,
+                categorical: Sequence[str] = CATEGORICAL_INPUTS) -> SQLTransformer:
+    """Numeric inputs with missing values as the sentinel; categories as text, NULL as a NUL character."""
     nums = [f"COALESCE(CAST(`{c}` AS DOUBLE), {MISSING_NUMBER}) AS `{_num(c)}`" for c in numeric]
     cats = [f"COALESCE(CAST(`{c}` AS STRING), '\\u0000') AS `{_cat(c)}`" for c in categorical]
     return SQLTransformer(statement=f"SELECT *, {', '.join(nums + cats)} FROM __THIS__")

@@ -263,10 +263,11 @@ def best_actions_wide(scored: DataFrame, key: Sequence[str] = KEY, carry: Sequen
                       fields: Sequence[str] = WINNER_FIELDS) -> DataFrame:
     """One row per context with both policies' winners as structs ``revenue_only`` and ``penalised``.
 
-    ``carry`` columns are constant per context (for example the store segment)
+    ``candidates`` counts the context's scored candidates. ``carry`` columns are constant per context (for example the store segment)
     and are taken once per context.
     """
-    aggs = [_ranked("revenue_pred", fields).alias("revenue_only"), _ranked("score_penalised", fields).alias("penalised")]
+    aggs = [_ranked("revenue_pred", fields).alias("revenue_only"), _ranked("score_penalised", fields).alias("penalised"),
+            F.count(F.lit(1)).alias("candidates")]
     aggs += [F.first(c).alias(c) for c in carry]
     return scored.groupBy(*key).agg(*aggs)
 

@@ -52,12 +52,19 @@ def full_price_share(recs: DataFrame) -> DataFrame:
 
 
 def policy_report(recs: DataFrame) -> DataFrame:
-    """Long report: promo_rate per policy and discount_share per policy and bucket."""
-    rates = promo_rate_by_policy(recs).select(
-        F.lit("promo_rate").alias("measure"), "policy", F.lit(None).cast("string").alias("discount_bucket"),
-        F.col("promo_rate").alias("value"),
+    """Long report: promo_rate per policy and discount_share per policy and bucket.
+
+    Both measures come from one aggregate per (policy, bucket); the two
+    branches of the union share its exchange, so the recommendations are read
+    once.
+    """
+    counts = with_discount_bucket(recs).groupBy("policy", "discount_bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(_promo_on()).alias("promo_n")
+    )
+    rates = counts.groupBy("policy").agg((F.sum("promo_n") / F.sum("n")).alias("value")).select(
+        F.lit("promo_rate").alias("measure"), "policy", F.lit(None).cast("string").alias("discount_bucket"), "value"
     )
-    shares = discount_distribution(discount_counts(recs)).select(
+    shares = discount_distribution(counts.select("policy", "discount_bucket", "n")).select(
         F.lit("discount_share").alias("measure"), "policy", "discount_bucket", F.col("share").alias("value")
     )
     return rates.unionByName(shares)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import day_number
+from shelfcast.session import materialize
 
 EPOCH = dt.date(1970, 1, 1)
 
@@ -65,8 +66,12 @@ def time_cutoff(frame: DataFrame, q: float = 0.8, date_col: str = "week_end_date
 
 
 def cutoff_summary(frame: DataFrame, q: float = 0.8, date_col: str = "week_end_date") -> DataFrame:
-    """One row: cut_day, cut_week (last week <= cut), history_rows and holdout_rows."""
-    weeks = weekly_counts(frame, date_col)
+    """One row: cut_day, cut_week (last week <= cut), history_rows and holdout_rows.
+
+    The per-week counts are written once and both the cut and the summary read
+    that small copy, so the frame is scanned once.
+    """
+    weeks = materialize(weekly_counts(frame, date_col), "weekly-counts")
     cut = cut_day_of(weeks, q)
     cut_lit = F.lit(cut).cast("double")
     return weeks.agg(
@@ -78,7 +83,7 @@ def cutoff_summary(frame: DataFrame, q: float = 0.8, date_col: str = "week_end_d
 
 def split_weeks(frame: DataFrame, q: float = 0.8, date_col: str = "week_end_date") -> DataFrame:
     """One row per week: part ('history' or 'holdout') and its frame rows."""
-    weeks = weekly_counts(frame, date_col)
+    weeks = materialize(weekly_counts(frame, date_col), "weekly-counts")
     cut = TimeCut(cut_day_of(weeks, q))
     return weeks.select(date_col, cut.part(date_col).alias("part"), "rows")
 

@@ -97,7 +97,8 @@ def prepare_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     raw_wb = read_table(spark, tables_dir, "workbook_rows")
     write_table(wb.workbook_quarantine(raw_wb), f"{out}/workbook_quarantine")
     write_table(cur.movement_quarantine(inputs.movement(spark, tables_dir)), f"{out}/movement_quarantine")
-    write_table(inputs.current_rows(spark, tables_dir), f"{out}/transactions", sort_within=("store_num", "upc", "week_end_date"))
+    write_table(inputs.current_rows(spark, tables_dir), f"{out}/transactions",
+                sort_within=("store_num", "upc", "week_end_date"))
     write_table(inputs.clean_stores(spark, tables_dir), f"{out}/stores")
     write_table(read_table(spark, tables_dir, "product_lookup"), f"{out}/products")
     tx = spark.read.parquet(f"{out}/transactions").agg(F.count(F.lit(1)).alias("transactions"))

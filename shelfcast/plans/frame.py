@@ -115,19 +115,27 @@ FROM current_rows GROUP BY week_end_date
 )
 
 DISCOUNT_PCT_SQL = with_ctes(
-    [CURRENT_FEATURES_CTE], "SELECT week_end_date, store_num, upc, price, base_price, discount_pct FROM current_features"
+    [CURRENT_FEATURES_CTE],
+    "SELECT week_end_date, store_num, upc, price, base_price, discount_pct FROM current_features",
 )
 
 PROMO_FLAGS_SQL = with_ctes(
     [CURRENT_FEATURES_CTE],
-    "SELECT week_end_date, store_num, upc, is_promo, promo_feature, promo_display, promo_tpr_only FROM current_features",
+    "SELECT week_end_date, store_num, upc, is_promo, promo_feature, promo_display, promo_tpr_only "
+    "FROM current_features",
 )
 
-QC_RATIOS_SQL = with_ctes([CURRENT_FEATURES_CTE], "SELECT week_end_date, store_num, upc, units_per_visit, visits_per_hh FROM current_features")
+QC_RATIOS_SQL = with_ctes(
+    [CURRENT_FEATURES_CTE], "SELECT week_end_date, store_num, upc, units_per_visit, visits_per_hh FROM current_features"
+)
 
-DEMAND_LAGS_SQL = with_ctes([CURRENT_FEATURES_CTE], "SELECT week_end_date, store_num, upc, units_lag_1, units_lag_4 FROM current_features")
+DEMAND_LAGS_SQL = with_ctes(
+    [CURRENT_FEATURES_CTE], "SELECT week_end_date, store_num, upc, units_lag_1, units_lag_4 FROM current_features"
+)
 
-TRAILING_UNITS_MEAN_SQL = with_ctes([CURRENT_FEATURES_CTE], "SELECT week_end_date, store_num, upc, units_roll_4 FROM current_features")
+TRAILING_UNITS_MEAN_SQL = with_ctes(
+    [CURRENT_FEATURES_CTE], "SELECT week_end_date, store_num, upc, units_roll_4 FROM current_features"
+)
 
 CONTEXT_LAGS_SQL = with_ctes(
     [CURRENT_FEATURES_CTE],
@@ -152,7 +160,8 @@ TIME_CUTOFF_SQL = with_ctes(
     [CUT_CTE],
     """
 SELECT cut.cut_day,
-       (SELECT max(week_end_date) FROM frame WHERE CAST(week_end_date - DATE '1970-01-01' AS DOUBLE) <= cut.cut_day) AS cut_week,
+       (SELECT max(week_end_date) FROM frame
+        WHERE CAST(week_end_date - DATE '1970-01-01' AS DOUBLE) <= cut.cut_day) AS cut_week,
        (SELECT count(*) FROM history) AS history_rows,
        (SELECT count(*) FROM holdout) AS holdout_rows
 FROM cut

@@ -17,14 +17,11 @@ from shelfcast.operators import policy as pol
 from shelfcast.operators import split
 from shelfcast.plans import inputs
 from shelfcast.plans.sql import (
-    BUCKETS_CTE,
     CANDIDATES_CTE,
     COMBOS_CTE,
-    CUT_CTE,
     RECOMMENDATIONS_CTE,
     SCORED_CTE,
     TOP_COMBOS_CTE,
-    top_combos_cte,
     with_ctes,
 )
 from shelfcast.schemas import KEY, RECOMMENDATION_COLUMNS
@@ -141,15 +138,15 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and settings of one recommendation run under config 1."""
     run = run_inputs(spark, tables_dir)
     combos = run.combos()
-    # Each context with a kept candidate gives one row per policy.
-    recs = _wide(run).agg((F.count(F.lit(1)) * 2).alias("recommendations"))
-    cands = _candidates(run).agg(F.count(F.lit(1)).alias("candidates"))
+    # Each context with a kept candidate gives one row per policy; the same
+    # aggregate counts the candidates, so they are scored once.
+    recs = _wide(run).agg((F.count(F.lit(1)) * 2).alias("recommendations"), F.sum("candidates").alias("candidates"))
     contexts = run.holdout.agg(F.count(F.lit(1)).alias("contexts"))
-    u = recs.unionByName(cands, allowMissingColumns=True).unionByName(contexts, allowMissingColumns=True)
+    u = recs.unionByName(contexts, allowMissingColumns=True)
     c = run.config
     return u.agg(
-        F.max("recommendations").cast("bigint").alias("recommendations"),
-        F.max("candidates").cast("bigint").alias("candidates"),
+        F.coalesce(F.max("recommendations"), F.lit(0)).cast("bigint").alias("recommendations"),
+        F.coalesce(F.max("candidates"), F.lit(0)).cast("bigint").alias("candidates"),
         F.max("contexts").cast("bigint").alias("contexts"),
         F.lit(len(c.price_multipliers)).cast("int").alias("multipliers"),
         F.lit(len(combos)).cast("int").alias("combos"),
@@ -318,6 +315,3 @@ FROM sweep_recs GROUP BY config_id, policy
 """,
 )
 
-DISCOUNT_BUCKETS_SQL = with_ctes([BUCKETS_CTE], "SELECT * FROM bucketed")
-
-__all__ = ["CUT_CTE", "top_combos_cte"]
