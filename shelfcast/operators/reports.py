@@ -101,3 +101,36 @@ def promo_lift(frame: DataFrame) -> DataFrame:
         F.avg(F.when(usable, F.col("units"))).alias("mean_units"),
         F.avg(F.when(usable, F.col("_base"))).alias("mean_baseline"),
     ).withColumn("lift", F.when(F.col("mean_baseline") > 0, F.col("mean_units") / F.col("mean_baseline")))
+
+
+def price_elasticity(frame: DataFrame) -> DataFrame:
+    """Within-series price elasticity of demand per category (observational).
+
+    Over rows with a positive price, x = ln(price) and y = ln(1 + units) are
+    centred on their own series' means, so store and product levels drop out;
+    the slope is sum(x * y) / sum(x * x) per category. One row per category:
+    rows used, series with any price variation, and the slope (NULL when no
+    series in the category varies its price). The series means come from one
+    window on the frame's (store_num, upc) partitioning.
+    """
+    priced = frame.filter(F.col("price") > 0).select(
+        "category", *SERIES, "price", F.log("price").alias("_x"), F.log1p(F.col("units").cast("double")).alias("_y")
+    )
+    series = Window.partitionBy(*SERIES)
+    varies = F.max("price").over(series) > F.min("price").over(series)
+    centred = priced.select(
+        "category", *SERIES,
+        varies.alias("_varies"),
+        F.when(varies, F.col("_x") - F.avg("_x").over(series)).otherwise(F.lit(0.0)).alias("_dx"),
+        (F.col("_y") - F.avg("_y").over(series)).alias("_dy"),
+    )
+    per_category = centred.groupBy("category").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.when(F.col("_varies"), F.struct(*SERIES))).alias("varying_series"),
+        F.sum(F.col("_dx") * F.col("_dy")).alias("_sxy"),
+        F.sum(F.col("_dx") * F.col("_dx")).alias("_sxx"),
+    )
+    return per_category.select(
+        "category", "rows", "varying_series",
+        F.when(F.col("varying_series") > 0, F.col("_sxy") / F.col("_sxx")).alias("elasticity"),
+    )

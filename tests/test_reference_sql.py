@@ -53,6 +53,8 @@ CASES = {
     "full_price_share": (reports.full_price_share, reports.FULL_PRICE_SHARE_SQL),
     "policy_report": (reports.policy_report, reports.POLICY_REPORT_SQL),
     "promo_lift_by_category": (reports.promo_lift_by_category, reports.PROMO_LIFT_BY_CATEGORY_SQL),
+    "price_elasticity_by_category": (reports.price_elasticity_by_category,
+                                     reports.PRICE_ELASTICITY_BY_CATEGORY_SQL),
     "encode_categoricals": (model.encode_categoricals, model.ENCODE_CATEGORICALS_SQL),
 }
 
