@@ -3,14 +3,14 @@ import tempfile
 
 import pytest
 
-from shelfcast.session import local_session
+from shelfcast.session import checkpoint_dir, local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = local_session("*", shuffle_partitions=8, app_name="shelfcast-tests",
                             extra={"spark.driver.memory": "6g"})
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-test-ckpt-"))
+    checkpoint_dir(session)  # a scratch folder only where the session names none
     yield session
     session.stop()
 
