@@ -92,3 +92,20 @@ def test_merging_loads_one_at_a_time_equals_all_at_once(spark, items, parts):
         table = current_movement(merged)
         table = spark.createDataFrame(table.collect(), MOVEMENT_SCHEMA)
     assert {tuple(r) for r in table.collect()} == once
+
+
+def test_first_rows_skip_repeats_near_the_top(spark):
+    from shelfcast.plans.cleaning import first_rows
+
+    rows = [row(1, "a", 1, ts(1))] * 4 + [row(2, "a", 2, ts(1)), row(3, "b", 1, ts(2)), row(4, "c", 1, ts(3))]
+    got = [(r["source_file"], r["source_row"]) for r in first_rows(rows_df(spark, rows), 3).collect()]
+    assert got == [("a", 1), ("a", 2), ("b", 1)]
+    assert first_rows(rows_df(spark, rows), 10).count() == 4
+
+
+def test_repartitioning_changes_no_current_row(spark):
+    rows = [row(u % 7, f, u, ts(1 + u % 3), store=u % 4, upc=u % 5) for u in range(60) for f in ("a", "restated/a")]
+    df = rows_df(spark, rows)
+    a = sorted(tuple(r) for r in current_movement(df).collect())
+    b = sorted(tuple(r) for r in current_movement(df.repartition(13)).collect())
+    assert a == b
