@@ -41,7 +41,7 @@ MISSING_NUMBER = -2.0
 
 @dataclass(frozen=True)
 class DemandModelParams:
-    """Boosted-tree settings: 20 trees of depth 5 with a 0.3 step, each on half the rows.
+    """Boosted-tree settings: 15 trees of depth 5 with a 0.35 step, each on half the rows.
 
     Tree learning bins every feature of every sampled row once per tree level,
     so trees x depth x sampled rows drives the training time; row subsampling
@@ -49,8 +49,8 @@ class DemandModelParams:
     fine-grained preset.
     """
 
-    max_iter: int = 20
-    step_size: float = 0.3
+    max_iter: int = 15
+    step_size: float = 0.35
     max_depth: int = 5
     min_instances_per_node: int = 20
     subsampling_rate: float = 0.5
