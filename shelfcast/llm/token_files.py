@@ -12,7 +12,8 @@ import os
 import re
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -28,7 +29,7 @@ SEQUENCE_TOKENS = 2048
 SEQUENCES_A_BATCH = 64
 #: Words whose ids a task remembers; the memory is emptied when it is full.
 REMEMBERED_WORDS = 1_000_000
-_TEXTS_AT_ONCE = 200
+_TEXTS_AT_ONCE = 1000
 
 PART = "part string, first_doc_id long, documents long, tokens long"
 
@@ -39,26 +40,43 @@ def open_folder(uri: str) -> tuple[pafs.FileSystem, str]:
     return (pafs.LocalFileSystem(), local) if local.startswith("/") else pafs.FileSystem.from_uri(uri)
 
 
-def word_encoder(tokenizer_json: str, dtype: np.dtype) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to ids, as bytes, for a tokenizer that drops white space.
+class WordIds(dict):
+    """Ids of words, as bytes, for a tokenizer that lower-cases, drops white space and splits letters from marks.
 
     Such a tokenizer encodes every word alone, so each distinct word goes through it once.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
 
-    tokenizer, known = Tokenizer.from_str(tokenizer_json), {}
+    def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
 
-    def encode(texts: list[str]) -> list[bytes]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = list(set().union(*words) - known.keys())
-        known.update(zip(new, (np.array(e.ids, dtype).tobytes()
-                               for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return [b"".join(map(known.__getitem__, w)) for w in words]
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
-    return encode
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(".,")
+        if letters != word and letters.isalpha():
+            ids = self[letters] + self[word[len(letters):]]
+        elif word.isascii() and word.isalpha():
+            lower = word.lower()
+            ids = self[lower] if lower != word else np.array([t.id for t in self.model.tokenize(word)], self.dtype).tobytes()
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer_json: str) -> WordIds:
+    """One for each Python worker, which keeps its words from task to task."""
+    return WordIds(tokenizer_json)
 
 
 class _SequenceWriter:
@@ -94,19 +112,17 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                       length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Encode documents (doc_id, text) into token files in ``folder``; returns the list of parts.
 
-    The tokenizer must drop white space. Null text is empty: only the end id. Null ``doc_id`` comes first;
+    The tokenizer must be of the kind that ``WordIds`` serves. Null text is empty: only the end id. Null ``doc_id`` comes first;
     rows with equal ids stay next to each other. Other columns are ignored. An empty table gives no parts.
     Every attempt of a task writes files under new names, and only those of finished tasks are listed, so a
     lost executor leaves at most files that nobody reads. ``start`` is the number of ids before the part.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
-    from tokenizers import Tokenizer
-
-    dtype = np.dtype("<u2" if Tokenizer.from_str(tokenizer_json).get_vocab_size() <= 1 << 16 else "<u4")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = word_encoder(tokenizer_json, dtype), np.array([end_id], dtype).tobytes()
+        words = _word_ids(tokenizer_json)
+        dtype, end = words.dtype, np.array([end_id], words.dtype).tobytes()
         filled = (b for b in batches if b.num_rows)
         first = next(filled, None)
         if first is None:
@@ -121,7 +137,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             for batch in chain([first], filled):
                 for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                     some = batch.slice(at, _TEXTS_AT_ONCE)
-                    ids = [x + end for x in encode([t or "" for t in some.column("text").to_pylist()])]
+                    ids = [words.encode(t or "") + end for t in some.column("text").to_pylist()]
                     sequences.add(b"".join(ids))
                     sizes = [len(x) // dtype.itemsize for x in ids]
                     listed.write_batch(pa.record_batch([some.column("doc_id"), pa.array(sizes, pa.int64())], schema=index))
@@ -189,7 +205,7 @@ def read_token_files(parts: DataFrame, folder: str) -> DataFrame:
                 columns = zip(*rows) if rows else [[]] * 4
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
-    spread = parts.select("part", "start").repartition(F.col("part"))
+    spread = parts.select("part", "start").repartition(max(1, parts.count()))
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
