@@ -25,8 +25,11 @@ WORDS = 5
 #: Two sets link when 100 * intersection >= PERCENT * union.
 PERCENT = 75
 FRAGMENTS = 4
-#: Shingles are numbers of 48 bits. Their frequencies are counted in so many cells, which tell hot ones apart.
-_GRAM_BITS, _CELL_BITS = 48, 20
+#: Shingles are numbers of 40 bits. Their frequencies are counted in 2 ** _CELL_BITS cells, which tell hot ones apart.
+_GRAM_BITS, _CELL_BITS = 40, 21
+_GRAM_BYTES = _GRAM_BITS // 8
+#: A posting's spot packs how hot the set is on average, its size, and the shingle's place in its order.
+_SIZE_BITS, _AT_BITS = 26, 25
 _MIX = [np.uint64(xxhash.xxh64_intdigest(str(k)) | 1) for k in range(WORDS + 1)]
 
 
@@ -49,12 +52,12 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def _pack(grams: np.ndarray) -> bytes:
-    return grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+    return grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_GRAM_BYTES].tobytes()
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    whole = np.zeros((len(data) // 6, 8), np.uint8)
-    whole[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    whole = np.zeros((len(data) // _GRAM_BYTES, 8), np.uint8)
+    whole[:, :_GRAM_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, _GRAM_BYTES)
     return whole.view("<u8").ravel()
 
 
@@ -87,11 +90,11 @@ def _hot_cells(sets: DataFrame) -> np.ndarray:
         for batch in batches:
             for grams in batch.column("grams"):
                 np.add.at(counts, (_unpack(grams.as_py()) >> np.uint64(_GRAM_BITS - _CELL_BITS)).astype(np.int64), 1)
-        parts = [c.astype(np.int32).tobytes() for c in np.split(counts, blocks)]
+        parts = [c.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes() for c in np.split(counts, blocks)]  # alike bytes together pack well
         yield pa.record_batch([pa.array(range(blocks), pa.int32()), pa.array(parts, pa.binary())], names=["block", "counts"])
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.int32).astype(np.int64) for c in rows["counts"])
+        total = sum(np.frombuffer(c, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64) for c in rows["counts"])
         return pd.DataFrame({"block": rows["block"][:1], "counts": [total.tobytes()]})
 
     summed = sets.select("grams").mapInArrow(count, "block int, counts binary").groupBy("block").applyInPandas(add, "block int, counts binary")
@@ -111,50 +114,73 @@ def _least_overlap(a: Column, b: Column) -> Column:
     return F.ceil(PERCENT * (a + b) / (100 + PERCENT))
 
 
+def _size(spot: Column) -> Column:
+    return F.shiftright(spot, _AT_BITS).bitwiseAND((1 << _SIZE_BITS) - 1)
+
+
 def _may_link(a: str, b: str) -> Column:
     """Whether sizes and places leave room for a link whose first common shingle is this one."""
-    size, at = (lambda c: F.col(f"{c}.size")), (lambda c: F.col(f"{c}.at"))
-    return F.least(size(a) - at(a), size(b) - at(b)) >= _least_overlap(size(a), size(b))
+    at = lambda c: F.col(f"{c}.spot").bitwiseAND((1 << _AT_BITS) - 1)
+    sizes = [_size(F.col(f"{c}.spot")) for c in (a, b)]
+    return F.least(sizes[0] - at(a), sizes[1] - at(b)) >= _least_overlap(*sizes)
+
 
+def _partial_overlaps(pairs: DataFrame, sets: DataFrame, hot, fragments: range) -> DataFrame:
+    """For pairs (a, b): the common shingles of each pair in these fragments, and how many shingles each side has there.
 
-def _overlaps(pairs: DataFrame, sets: DataFrame, hot) -> DataFrame:
-    """The pairs (a, b) that link. Overlaps are counted by fragment of the global order and summed."""
+    Only sets that occur in a pair are sent. A bit for each possible remainder of a set_id tells which these are; a
+    set that shares its remainder with one of them is sent in vain, and joins with nothing.
+    """
     bits = 24
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select((F.col("id") % (1 << bits)).alias("id"))
     wanted = np.zeros(1 << bits - 6, np.int64)
     for word, mask in ids.groupBy((F.shiftright("id", 6)).alias("word")).agg(
             F.bit_or(F.expr("shiftleft(1L, cast(id & 63 as int))"))).toLocalIterator():
         wanted[word] = mask
-    wanted = sets.sparkSession.sparkContext.broadcast(np.unpackbits(wanted.view(np.uint8), bitorder="little"))
+    wanted = sets.sparkSession.sparkContext.broadcast(wanted)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: set[int] = set()
+        wanted_bits, sent = np.unpackbits(wanted.value.view(np.uint8), bitorder="little"), set()
         for batch in batches:
             rows = []
             for k, grams in zip(batch.column("set_id").to_pylist(), batch.column("grams")):
-                if wanted.value[k % (1 << bits)] and k not in sent:
+                if wanted_bits[k % (1 << bits)] and k not in sent:
                     sent.add(k)
                     order = _ordered(_unpack(grams.as_py()), hot.value)
                     fragment = order >> np.uint64(_GRAM_BITS - 2) & np.uint64(FRAGMENTS - 1)
-                    rows += [(k, f, len(order), _pack(order[fragment == f])) for f in range(FRAGMENTS)]
-            columns = zip(*rows) if rows else [[]] * 4
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.binary()))],
-                                  names=["set_id", "fragment", "size", "grams"])
+                    rows += [(k, f, _pack(order[fragment == f])) for f in fragments]
+            columns = zip(*rows) if rows else [[]] * 3
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.binary()))],
+                                  names=["set_id", "fragment", "grams"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             common = [len(np.intersect1d(_unpack(x.as_py()), _unpack(y.as_py()), assume_unique=True))
                       for x, y in zip(batch.column("left"), batch.column("right"))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(common, pa.int64())], names=["a", "b", "sizes", "common"])
+            sizes = [[len(x.as_py()) // _GRAM_BYTES for x in batch.column(c)] for c in ("left", "right")]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *(pa.array(c, pa.int64()) for c in (common, *sizes))],
+                                             names=["a", "b", "common", "in_a", "in_b"])
 
-    cuts = (sets.select("set_id", "grams").mapInArrow(cut, "set_id long, fragment int, size long, grams binary")
+    cuts = (sets.select("set_id", "grams").mapInArrow(cut, "set_id long, fragment int, grams binary")
             .dropDuplicates(["set_id", "fragment"]))
-    side = lambda c, name: cuts.select(F.col("set_id").alias(c), "fragment", F.col("size").alias(f"size_{c}"), F.col("grams").alias(name))
-    joined = pairs.select("a", "b").join(side("a", "left"), "a").join(side("b", "right"), ["b", "fragment"])
-    counted = joined.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), "left", "right").mapInArrow(
-        count, "a long, b long, sizes long, common long")
-    return (counted.groupBy("a", "b").agg(F.sum("common").alias("common"), F.first("sizes").alias("sizes"))
-            .where(100 * F.col("common") >= PERCENT * (F.col("sizes") - F.col("common"))).select("a", "b"))
+    side = lambda c, name: cuts.select(F.col("set_id").alias(c), "fragment", F.col("grams").alias(name))
+    spread = pairs.select("a", "b", F.explode(F.array(*[F.lit(f) for f in fragments])).alias("fragment"))
+    joined = spread.join(side("a", "left"), ["a", "fragment"]).join(side("b", "right"), ["b", "fragment"])
+    counted = joined.select("a", "b", "left", "right").mapInArrow(count, "a long, b long, common long, in_a long, in_b long")
+    return counted.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("common", "in_a", "in_b")])
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, hot) -> DataFrame:
+    """The pairs (a, b, size_a, size_b) that link.
+
+    The first fragment alone rules most others out: even if all the rest were common, they would not link.
+    """
+    least = _least_overlap(F.col("size_a"), F.col("size_b"))
+    rest = F.least(F.col("size_a") - F.col("in_a"), F.col("size_b") - F.col("in_b"))
+    first = _partial_overlaps(pairs, sets, hot, range(1)).join(pairs, ["a", "b"]).where(F.col("common") + rest >= least)
+    first = materialize(first.select("a", "b", "size_a", "size_b", F.col("common").alias("before")), "pairs")
+    return (_partial_overlaps(first, sets, hot, range(1, FRAGMENTS)).join(first, ["a", "b"])
+            .where(F.col("common") + F.col("before") >= least).select("a", "b"))
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -193,19 +219,24 @@ def link_documents(docs: DataFrame) -> DataFrame:
                         sent.add(k)
                         order = _ordered(_unpack(grams.as_py()), hot.value)
                         first = order[:len(order) - -(-PERCENT * len(order) // 100) + 1]
-                        parts.append((first.astype(np.int64), np.full(len(first), k), np.full(len(first), len(order)), np.arange(len(first))))
-                columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0, np.int64)] * 4
-                yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["gram", "id", "size", "at"])
-
-    # 1. Each set is compared with the lowest and the highest set that share one of its rarest shingles.
-    rare = filled.select("set_id", "grams").mapInArrow(rarest, "gram long, id long, size long, at long")
-    one = F.struct("id", "size", "at")
+                        heat = min(4095, int(100 * (order >> np.uint64(_GRAM_BITS)).mean()))
+                        parts.append((first.astype(np.int64), np.full(len(first), k), (heat << _SIZE_BITS + _AT_BITS) + (len(order) << _AT_BITS) + np.arange(len(first))))
+                columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0, np.int64)] * 3
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["gram", "id", "spot"])
+
+    # 1. Each set is compared with one that shares one of its rarest shingles: the hottest, which holds most of what the
+    #    others have in common and so stands in the middle of a group of edited copies.
+    rare = filled.select("set_id", "grams").mapInArrow(rarest, "gram long, id long, spot long")
+    one = F.struct(F.shiftright("spot", _SIZE_BITS + _AT_BITS).alias("heat"), "id", "spot")
     ends = rare.select("gram", one.alias("x")).withColumns({k: F.expr(f"{k}(x) over (partition by gram)") for k in ("min", "max")})
-    shared = materialize(ends.where("min.id != max.id").withColumnsRenamed({"min": "low", "max": "high"}), "shared-shingles")
+    shared = materialize(ends.where("min.id != max.id").withColumnRenamed("max", "hottest").drop("min"), "shared-shingles")
+    by_id = lambda c: F.struct(F.col(f"{c}.id"), F.col(f"{c}.spot"))
+    lower, higher = (lambda x, y: F.least(by_id(x), by_id(y))), (lambda x, y: F.greatest(by_id(x), by_id(y)))
     ordered = lambda df, x, y: df.where(F.col(f"{x}.id") != F.col(f"{y}.id")).where(_may_link(x, y)).select(
-        F.least(f"{x}.id", f"{y}.id").alias("a"), F.greatest(f"{x}.id", f"{y}.id").alias("b"))
-    pairs = materialize(ordered(shared, "x", "low").unionByName(ordered(shared, "x", "high")).distinct(), "pairs")
-    links = materialize(_overlaps(pairs, filled, hot), "links")
+        *[c(x, y)["id"].alias(k) for k, c in (("a", lower), ("b", higher))],
+        *[_size(c(x, y)["spot"]).alias(f"size_{k}") for k, c in (("a", lower), ("b", higher))])
+    pairs = materialize(ordered(shared, "x", "hottest").distinct(), "pairs")
+    links = materialize(_linked(pairs, filled, hot), "links")
     labels = connect(links)
 
     # 2. What shares a rare shingle and is not connected yet is compared in full. In each shingle's rows, those of the
@@ -219,7 +250,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     others = mixed.where("part != main").select("gram", F.col("x").alias("y"), F.col("part").alias("other"))
     open_ = mixed.join(others, "gram").where("part != other and (part = main or x.id < y.id)")
     rest = materialize(ordered(open_, "x", "y").distinct().join(pairs, ["a", "b"], "left_anti"), "pairs")
-    more = _overlaps(rest, filled, hot)
+    more = _linked(rest, filled, hot)
     labels = connect(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(more))
 
     # 3. Documents take the smallest doc_id of their component.
