@@ -33,8 +33,8 @@ DEFAULT_COMBO_CAP = 25
 DEFAULT_LAMBDA_DISCOUNT = 75.0
 DEFAULT_LAMBDA_PROMO = 25.0
 
-# Largest number of policy settings expanded in one run; a settings table, not data.
-MAX_POLICY_CONFIGS = 1_000
+# Policy settings that one pass over the contexts expands; a longer settings table takes more passes.
+CONFIGS_A_PASS = 200
 
 
 @dataclass(frozen=True)
@@ -72,10 +72,7 @@ class PolicyConfig:
 
 def policy_configs(configs: DataFrame) -> list[PolicyConfig]:
     """All settings of a policy table, by config_id; the table is small by nature."""
-    rows = configs.orderBy("config_id").limit(MAX_POLICY_CONFIGS + 1).collect()
-    if len(rows) > MAX_POLICY_CONFIGS:
-        raise ValueError(f"more than {MAX_POLICY_CONFIGS} policy settings")
-    return [PolicyConfig.from_row(r) for r in rows]
+    return [PolicyConfig.from_row(r) for r in configs.orderBy("config_id").collect()]
 
 
 def policy_config(configs: DataFrame, config_id: int = 1) -> PolicyConfig:
@@ -354,7 +351,10 @@ def sweep_array(configs: Sequence[PolicyConfig], combos_by_cap: dict[int, list])
 
 def recommend_sweep(contexts: DataFrame, configs: Sequence[PolicyConfig], combos_by_cap: dict[int, list],
                     scorer: Scorer = formula_scorer) -> DataFrame:
-    """Winners of every policy setting in one pass over the contexts, tagged with config_id."""
+    """Winners of every policy setting, tagged with config_id; up to ``CONFIGS_A_PASS`` settings share a pass."""
+    if len(configs) > CONFIGS_A_PASS:
+        rest = recommend_sweep(contexts, configs[CONFIGS_A_PASS:], combos_by_cap, scorer)
+        return recommend_sweep(contexts, configs[:CONFIGS_A_PASS], combos_by_cap, scorer).unionByName(rest)
     ctx = contexts.select(*CONTEXT_COLUMNS).withColumnsRenamed(
         {"seg_value_name": "seg", "address_state_prov_code": "state"}
     )

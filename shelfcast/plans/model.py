@@ -1,7 +1,8 @@
 """Model jobs: category layout, features, training, holdout evaluation and model-scored recommendations.
 
-A fit is shared by every job of a session that asks for the same tables and
-settings, so evaluation, scoring and the recommendation run use one model.
+A fit is shared by every job of a session that asks for the same table files and
+settings, so evaluation, scoring and the recommendation run use one model. New or
+rewritten files lead to a new fit.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from shelfcast.plans.reports import METRICS_REPORT_SCHEMA
 from shelfcast.plans.sql import CUT_CTE, with_ctes
 from shelfcast.schemas import CATEGORICAL_INPUTS, KEY, NUMERIC_INPUTS
 from shelfcast.session import scratch_path
-from shelfcast.sources.tables import read_report, write_report
+from shelfcast.sources.tables import read_report, read_table, write_report
 
 # Columns a model job carries: key, the 26 model inputs and the target.
 MODEL_INPUTS = (*KEY, *NUMERIC_INPUTS, *[c for c in CATEGORICAL_INPUTS if c not in KEY], "units")
@@ -40,10 +41,17 @@ class FittedRun:
 _FITS: dict[tuple, FittedRun] = {}
 
 
+def _file_versions(spark: SparkSession, tables_dir: str) -> frozenset:
+    """Path, size and modification time of every file that a fit reads."""
+    versions = F.col("_metadata.file_path"), F.col("_metadata.file_size"), F.col("_metadata.file_modification_time")
+    return frozenset(tuple(r) for t in ("movement", "store_lookup", "product_lookup", "policy_configs")
+                     for r in read_table(spark, tables_dir, t).select(*versions).distinct().collect())
+
+
 def fitted_run(spark: SparkSession, tables_dir: str,
                params: mdl.DemandModelParams = mdl.DemandModelParams()) -> FittedRun:
-    """Fit (once per session, tables and settings) the demand model on the history rows."""
-    key = (spark.sparkContext.applicationId, tables_dir, params)
+    """Fit (once per session, table files and settings) the demand model on the history rows."""
+    key = (spark.sparkContext.applicationId, _file_versions(spark, tables_dir), params)
     if key not in _FITS:
         run = run_inputs(spark, tables_dir)
         history = run.history.select(*MODEL_INPUTS)

@@ -77,12 +77,12 @@ def parsed_workbook_rows(rows: DataFrame, header_row: int = HEADER_ROW) -> DataF
 
     reason is the first failing test: ``bad_key`` (date, store or UPC blank or
     unparsable), ``bad_units`` (units blank, unparsable or negative), ``bad_flag``
-    (a flag blank or not 0 or 1).
+    (a flag blank or not 0 or 1). A workbook without a header row has no readable key.
     """
     data = rows.filter(F.col("row_number") > header_row).filter(
         ~F.forall(F.coalesce("cells", F.array()), _blank)
     )
-    joined = checked_join(data, header_positions(rows, header_row), "file_name", "inner")
+    joined = checked_join(data, header_positions(rows, header_row), "file_name", "left")
     typed = []
     for name, out, kind in WORKBOOK_FIELDS:
         text = F.trim(F.get("cells", F.col(f"_pos_{name}") - 1))

@@ -129,3 +129,13 @@ def test_sample_is_exact_size_and_independent_of_partitioning(spark):
 def test_empty_grid_is_rejected():
     with pytest.raises(ValueError):
         pol.PolicyConfig(price_multipliers=())
+
+
+def test_a_long_settings_table_returns_every_setting(spark, monkeypatch):
+    monkeypatch.setattr(pol, "CONFIGS_A_PASS", 3)
+    contexts = spark.createDataFrame(
+        [("2021-01-02", 1, 2, "VALUE", "OH", 3.0, 5.0)],
+        "week_end_date string, store_num int, upc long, seg_value_name string, address_state_prov_code string, base_price double, units_roll_4 double")
+    configs = [pol.PolicyConfig(config_id=k) for k in range(8)]
+    found = pol.recommend_sweep(contexts, configs, {pol.DEFAULT_COMBO_CAP: [(0, 0, 0, 0)]})
+    assert {r.config_id for r in found.select("config_id").collect()} == set(range(8))

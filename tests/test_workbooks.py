@@ -56,3 +56,13 @@ def test_header_matching_dates_and_blanks(spark):
     bad = sorted((r["file_name"], r["row_number"], r["reason"]) for r in workbook_quarantine(df).collect())
     assert bad == [("a.xlsx", 5, "bad_key"), ("b.xlsx", 3, "bad_units"), ("b.xlsx", 4, "bad_flag"),
                    ("b.xlsx", 5, "bad_key")]
+
+
+def test_rows_without_a_header_row_are_quarantined(spark):
+    """Made-up sheet rows of a workbook that lost its header row."""
+    rows = spark.createDataFrame(
+        [("a.xlsx", "s", 0, ["title"]), ("a.xlsx", "s", 2, ["43470", "1"]), ("a.xlsx", "s", 3, [" "]), ("a.xlsx", "s", 4, ["", None])],
+        "file_name string, sheet_name string, row_number int, cells array<string>",
+    ).selectExpr("*", "timestamp'2020-01-01' AS received_at")
+    found = workbook_quarantine(rows).collect()
+    assert {tuple(r) for r in found} == {("a.xlsx", 2, "bad_key")}
