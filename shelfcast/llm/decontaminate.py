@@ -29,6 +29,8 @@ OVERLAP = 0.5
 ITEMS_A_BLOCK = 4
 #: Items are indexed in lots of this size; more items mean more lots, and no larger index in a task.
 ITEMS_A_LOT = 4096
+#: Long texts are searched in stretches of so many passages, which bounds the memory.
+_PASSAGES_AT_ONCE = 256
 _K1, _B = 1.2, 0.75
 _MARKS = re.compile(r"[^\w\s]+")
 
@@ -72,22 +74,41 @@ class ItemIndex:
                 self.highest[row, block] = max(self.highest[row, block], s / total)
                 self.postings[block].setdefault(row, []).append((k, s / total))
 
+    def _bounds(self, rows: np.ndarray) -> np.ndarray:
+        """Per passage and block, the most that an item of the block can score; each term counts once a passage."""
+        half = np.arange(len(rows)) // (PASSAGE_WORDS // 2)
+        order = np.argsort(rows, kind="stable")
+        last = np.full(len(rows), -2)  # the half that held the word before
+        same = rows[order[1:]] == rows[order[:-1]]
+        last[order[1:][same]] = half[order[:-1][same]]
+
+        def sums(counted: np.ndarray) -> np.ndarray:
+            total = np.zeros((half[-1] + 1, self.highest.shape[1]), np.float32)
+            at = np.flatnonzero(counted & (rows < len(self.terms)))
+            if len(at):
+                first = np.flatnonzero(np.r_[True, half[at[1:]] != half[at[:-1]]])
+                total[half[at[first]]] = np.add.reduceat(self.highest[rows[at]], first, axis=0)
+            return total
+
+        bound = sums(last < half)
+        bound[:-1] += sums(last < half - 1)[1:]
+        return bound
+
     def search(self, found: list[str]) -> list[tuple[int, int, float]]:
         """(item, first word of the passage, score) of every passage and item from the threshold on."""
         half, none = PASSAGE_WORDS // 2, len(self.terms)
-        rows = np.fromiter((self.terms.get(w, none) for w in found), np.int64, len(found))
-        if not len(rows) or not self.highest.size:
+        if not self.highest.size:
             return []
-        halves = np.add.reduceat(self.highest[rows], np.arange(0, len(rows), half), axis=0)
-        bound = halves.copy()
-        bound[:-1] += halves[1:]
+        rows = np.fromiter((self.terms.get(w, none) for w in found), np.int64, len(found))
         hits = []
-        for p, block in zip(*np.nonzero(bound >= THRESHOLD - 1e-4)):
-            scores: Counter[int] = Counter()
-            for row in set(rows[p * half:p * half + PASSAGE_WORDS].tolist()):
-                for piece, s in self.postings[block].get(row, ()):
-                    scores[piece] += s
-            hits += [(int(self.owner[piece]), int(p) * half, s) for piece, s in scores.items() if s >= THRESHOLD]
+        for start in range(0, len(rows), _PASSAGES_AT_ONCE * half):
+            some = rows[start:start + (_PASSAGES_AT_ONCE + 1) * half]
+            for p, block in zip(*np.nonzero(self._bounds(some)[:_PASSAGES_AT_ONCE] >= THRESHOLD - 1e-4)):
+                scores: Counter[int] = Counter()
+                for row in set(some[p * half:p * half + PASSAGE_WORDS].tolist()):
+                    for piece, s in self.postings[block].get(row, ()):
+                        scores[piece] += s
+                hits += [(int(self.owner[piece]), start + int(p) * half, s) for piece, s in scores.items() if s >= THRESHOLD]
         return hits
 
     def leaks(self, found: list[str]) -> Iterator[tuple[int, float, float, float]]:
