@@ -1,4 +1,4 @@
-"""The demand model: one-hot category layout, feature vectors and a boosted-tree regressor.
+"""The demand model: category slots, feature vectors and a boosted-tree regressor.
 
 The whole model is one MLlib ``PipelineModel``, so encoder and regressor are
 saved and loaded together:
@@ -9,10 +9,14 @@ saved and loaded together:
 2. one string indexer per category, with labels fixed from history in
    ascending order (numeric categories by number), unseen values mapped to the
    extra last index;
-3. a one-hot encoder that drops that extra index, so an unseen value encodes
-   as all zeros;
-4. an assembler putting the encoded categories first, then the 17 numerics;
-5. a squared-error gradient-boosted tree regressor on ``log1p(units)``.
+3. the numerics in at most 64 quantile bins each;
+4. an assembler putting the category indexes first, then the 17 numerics, 26
+   inputs whatever the number of stores;
+5. a squared-error gradient-boosted tree regressor on ``log1p(units)``, which
+   splits categories as sets of values.
+
+``feature_pipeline`` lays the same inputs out as one-hot vectors, with unseen
+values as all zeros, for learners that need numbers only.
 
 Tree learning is distributed by MLlib: split statistics are aggregated across
 partitions per level, so training scales with the cluster. Predictions are
@@ -25,7 +29,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, QuantileDiscretizer, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,7 +45,7 @@ MISSING_NUMBER = -2.0
 
 @dataclass(frozen=True)
 class DemandModelParams:
-    """Boosted-tree settings: 15 trees of depth 5 with a 0.35 step, each on half the rows.
+    """Boosted-tree settings: 20 trees of depth 5 with a 0.3 step, each on half the rows.
 
     Tree learning bins every feature of every sampled row once per tree level,
     so trees x depth x sampled rows drives the training time; row subsampling
@@ -49,8 +53,8 @@ class DemandModelParams:
     fine-grained preset.
     """
 
-    max_iter: int = 15
-    step_size: float = 0.35
+    max_iter: int = 20
+    step_size: float = 0.3
     max_depth: int = 5
     min_instances_per_node: int = 20
     subsampling_rate: float = 0.5
@@ -82,6 +86,10 @@ def _num(c: str) -> str:
     return f"{c}__in"
 
 
+def _bin(c: str) -> str:
+    return f"{c}__bin"
+
+
 def category_slots(history: DataFrame, columns: Sequence[str] = CATEGORICAL_INPUTS) -> DataFrame:
     """One-hot slot of every category value seen in history.
 
@@ -129,12 +137,16 @@ def input_stage(numeric: Sequence[str] = NUMERIC_INPUTS,
     return SQLTransformer(statement=f"SELECT *, {', '.join(nums + cats)} FROM __THIS__")
 
 
-def encoder_stages(labels: dict[str, list[str]], categorical: Sequence[str] = CATEGORICAL_INPUTS) -> list:
-    """Indexers with fixed labels (unseen values take the extra last index) and the one-hot encoder."""
-    indexers = [
+def indexer_stages(labels: dict[str, list[str]], categorical: Sequence[str] = CATEGORICAL_INPUTS) -> list:
+    """Indexers with fixed labels; unseen values take the extra last index."""
+    return [
         StringIndexerModel.from_labels(labels.get(c, []), inputCol=_cat(c), outputCol=_idx(c), handleInvalid="keep")
         for c in categorical
     ]
+
+
+def encoder_stages(labels: dict[str, list[str]], categorical: Sequence[str] = CATEGORICAL_INPUTS) -> list:
+    """The indexers and the one-hot encoder."""
     ohe = OneHotEncoder(
         inputCols=[_idx(c) for c in categorical],
         outputCols=[_vec(c) for c in categorical],
@@ -143,7 +155,7 @@ def encoder_stages(labels: dict[str, list[str]], categorical: Sequence[str] = CA
         dropLast=True,
         handleInvalid="error",
     )
-    return [*indexers, ohe]
+    return [*indexer_stages(labels, categorical), ohe]
 
 
 def assembler(numeric: Sequence[str] = NUMERIC_INPUTS, categorical: Sequence[str] = CATEGORICAL_INPUTS,
@@ -151,7 +163,17 @@ def assembler(numeric: Sequence[str] = NUMERIC_INPUTS, categorical: Sequence[str
     return VectorAssembler(inputCols=[_vec(c) for c in categorical] + [_num(c) for c in numeric], outputCol=output)
 
 
-def regressor(params: DemandModelParams) -> GBTRegressor:
+def tree_input_stages(labels: dict[str, list[str]], bins: int) -> list:
+    """Category indexes and binned numerics in one vector."""
+    binned = QuantileDiscretizer(inputCols=[_num(c) for c in NUMERIC_INPUTS], outputCols=[_bin(c) for c in NUMERIC_INPUTS],
+                                 numBuckets=bins, relativeError=0.1 / bins)
+    inputs = [_idx(c) for c in CATEGORICAL_INPUTS] + [_bin(c) for c in NUMERIC_INPUTS]
+    return [*indexer_stages(labels), binned, VectorAssembler(inputCols=inputs, outputCol="features")]
+
+
+def regressor(params: DemandModelParams, labels: dict[str, list[str]]) -> GBTRegressor:
+    """The tree learner; it needs a bin for every value of a category, and one for unseen values."""
+    most_values = max(map(len, labels.values()), default=0) + 1
     return GBTRegressor(
         featuresCol="features",
         labelCol="label",
@@ -163,7 +185,7 @@ def regressor(params: DemandModelParams) -> GBTRegressor:
         minInstancesPerNode=params.min_instances_per_node,
         subsamplingRate=params.subsampling_rate,
         featureSubsetStrategy=params.feature_subset_strategy,
-        maxBins=params.max_bins,
+        maxBins=max(params.max_bins, most_values),
         seed=params.seed,
         cacheNodeIds=True,
         checkpointInterval=params.checkpoint_interval,
@@ -181,7 +203,7 @@ def train_demand_model(history: DataFrame, params: DemandModelParams = DemandMod
     if labels is None:
         labels = category_labels(category_slots(history))
     train = history.withColumn("label", log_target("units"))
-    pipeline = Pipeline(stages=[input_stage(), *encoder_stages(labels), assembler(), regressor(params)])
+    pipeline = Pipeline(stages=[input_stage(), *tree_input_stages(labels, params.max_bins), regressor(params, labels)])
     return pipeline.fit(train)
 
 
@@ -200,19 +222,6 @@ def model_scorer(model: PipelineModel):
     return score
 
 
-def feature_importances(model: PipelineModel, labels: dict[str, list[str]],
-                        numeric: Sequence[str] = NUMERIC_INPUTS,
-                        categorical: Sequence[str] = CATEGORICAL_INPUTS) -> list[tuple[str, float]]:
-    """Importance per model input, one-hot slots summed per category column."""
-    gbt = model.stages[-1]
-    imp = gbt.featureImportances.toArray()
-    out: list[tuple[str, float]] = []
-    pos = 0
-    for c in categorical:
-        width = len(labels.get(c, []))
-        out.append((c, float(imp[pos:pos + width].sum())))
-        pos += width
-    for c in numeric:
-        out.append((c, float(imp[pos])))
-        pos += 1
-    return out
+def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
+    """Importance per model input."""
+    return list(zip((*CATEGORICAL_INPUTS, *NUMERIC_INPUTS), model.stages[-1].featureImportances.toArray().tolist()))

@@ -44,7 +44,7 @@ _FITS: dict[tuple, FittedRun] = {}
 def _file_versions(spark: SparkSession, tables_dir: str) -> frozenset:
     """Path, size and modification time of every file that a fit reads."""
     versions = F.col("_metadata.file_path"), F.col("_metadata.file_size"), F.col("_metadata.file_modification_time")
-    return frozenset(tuple(r) for t in ("movement", "store_lookup", "product_lookup", "policy_configs")
+    return frozenset(tuple(r) for t in ("movement", "workbook_rows", "store_lookup", "product_lookup", "policy_configs")
                      for r in read_table(spark, tables_dir, t).select(*versions).distinct().collect())
 
 
@@ -84,7 +84,7 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_demand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the demand model and report the importance of each input column."""
     fit = fitted_run(spark, tables_dir)
-    rows = mdl.feature_importances(fit.model, fit.labels)
+    rows = mdl.feature_importances(fit.model)
     return spark.createDataFrame(rows, "input_column string, importance double")
 
 

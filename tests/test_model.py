@@ -74,3 +74,25 @@ def test_model_recommendations_obey_the_laws(spark, sf001, fit):
         if rev["revenue_pred"] is not None:
             assert rev["revenue_pred"] >= pen["revenue_pred"] - 1e-9
             assert pen["score_penalised"] >= rev["score_penalised"] - 1e-9
+
+
+def test_new_loads_in_the_same_folder_are_fitted(spark, sf0001, scratch):
+    for table in ("movement", "workbook_rows", "store_lookup", "product_lookup", "policy_configs"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").write.parquet(f"{scratch}/{table}.parquet")
+    quick = mdl.DemandModelParams(max_iter=1, max_depth=2)
+    before = model_jobs.fitted_run(spark, scratch, quick)
+    assert model_jobs.fitted_run(spark, scratch, quick) is before
+    rows = before.run.holdout.count()
+    late = spark.read.parquet(f"{sf0001}/movement.parquet").where("week_end_date >= '2021-11-01'")
+    late = late.withColumn("week_end_date", F.date_add("week_end_date", 70))
+    late.write.mode("append").parquet(f"{scratch}/movement.parquet")
+    assert model_jobs.fitted_run(spark, scratch, quick).run.holdout.count() != rows
+
+
+def test_training_saves_the_model_and_writes_its_metrics(spark, sf0001, scratch):
+    quick = mdl.DemandModelParams(max_iter=1, max_depth=2)
+    metrics = model_jobs.train_and_evaluate_job(spark, sf0001, f"{scratch}/model", f"{scratch}/metrics", quick).first()
+    written = spark.read.option("header", True).csv(f"{scratch}/metrics").first()
+    assert float(written["mae"]) == pytest.approx(metrics["mae"]) and int(written["test_rows"]) == metrics["test_rows"]
+    again = mdl.predict_units(model_jobs.load_model(spark, f"{scratch}/model"), model_jobs.fitted_run(spark, sf0001, quick).run.holdout)
+    assert again.where("units_pred >= 0").count() == metrics["test_rows"]
