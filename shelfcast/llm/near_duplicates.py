@@ -28,6 +28,8 @@ FRAGMENTS = 4
 #: Shingles are numbers of 40 bits. Their frequencies are counted in 2 ** _CELL_BITS cells, which tell hot ones apart.
 _GRAM_BITS, _CELL_BITS = 40, 21
 _GRAM_BYTES = _GRAM_BITS // 8
+#: The sets that hold a shingle this hot are dealt over so many parts; the sets of any other shingle fit in one task.
+_SPREAD_HEAT, _SPREAD_PARTS = 7, 64
 #: A posting's spot packs how hot the set is on average, its size, and the shingle's place in its order.
 _SIZE_BITS, _AT_BITS = 26, 25
 _MIX = [np.uint64(xxhash.xxh64_intdigest(str(k)) | 1) for k in range(WORDS + 1)]
@@ -228,14 +230,19 @@ def link_documents(docs: DataFrame) -> DataFrame:
     #    others have in common and so stands in the middle of a group of edited copies.
     rare = filled.select("set_id", "grams").mapInArrow(rarest, "gram long, id long, spot long")
     one = F.struct(F.shiftright("spot", _SIZE_BITS + _AT_BITS).alias("heat"), "id", "spot")
-    ends = rare.select("gram", one.alias("x")).withColumns({k: F.expr(f"{k}(x) over (partition by gram)") for k in ("min", "max")})
-    shared = materialize(ends.where("min.id != max.id").withColumnRenamed("max", "hottest").drop("min"), "shared-shingles")
+    spread = F.shiftright("gram", _GRAM_BITS) >= _SPREAD_HEAT
+    part = F.when(spread, F.col("id") % _SPREAD_PARTS).otherwise(0)
+    ends = (rare.select("gram", part.alias("part"), one.alias("x"))
+            .withColumns({k: F.expr(f"{k}(x) over (partition by gram, part)") for k in ("min", "max")}))
+    shared = materialize(ends.where(spread | (F.col("min.id") != F.col("max.id"))).select("gram", "x", F.col("max").alias("hottest")), "shared-shingles")
+    over_parts = shared.where(spread).groupBy("gram").agg(F.max("hottest").alias("over_parts"))
+    met = shared.join(over_parts, "gram", "left").select("x", F.coalesce("over_parts", "hottest").alias("hottest"))
     by_id = lambda c: F.struct(F.col(f"{c}.id"), F.col(f"{c}.spot"))
     lower, higher = (lambda x, y: F.least(by_id(x), by_id(y))), (lambda x, y: F.greatest(by_id(x), by_id(y)))
     ordered = lambda df, x, y: df.where(F.col(f"{x}.id") != F.col(f"{y}.id")).where(_may_link(x, y)).select(
         *[c(x, y)["id"].alias(k) for k, c in (("a", lower), ("b", higher))],
         *[_size(c(x, y)["spot"]).alias(f"size_{k}") for k, c in (("a", lower), ("b", higher))])
-    pairs = materialize(ordered(shared, "x", "hottest").distinct(), "pairs")
+    pairs = materialize(ordered(met, "x", "hottest").distinct(), "pairs")
     links = materialize(_linked(pairs, filled, hot), "links")
     labels = connect(links)
 
