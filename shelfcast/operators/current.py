@@ -92,9 +92,16 @@ def latest_per_key(df: DataFrame, key: Sequence[str] = KEY, order: Sequence[str]
 
 
 def current_movement(movement: DataFrame, workbook_movement: DataFrame | None = None,
-                     cluster_by: Sequence[str] | None = None) -> DataFrame:
-    """One current row per (week_end_date, store_num, upc): the latest valid load."""
-    return latest_per_key(candidates(movement, workbook_movement), cluster_by=cluster_by)
+                     cluster_by: Sequence[str] | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+    """One current row per (week_end_date, store_num, upc): the latest valid load.
+
+    With ``columns``, only these are read and shuffled, beside the key and the load order.
+    """
+    rows = candidates(movement, workbook_movement)
+    if columns is None:
+        return latest_per_key(rows, cluster_by=cluster_by)
+    needed = list(dict.fromkeys([*KEY, *columns]))
+    return latest_per_key(rows.select(*dict.fromkeys([*needed, *LOAD_ORDER])), cluster_by=cluster_by).select(*needed)
 
 
 def restated_keys(movement: DataFrame, workbook_movement: DataFrame | None = None) -> DataFrame:

@@ -92,9 +92,9 @@ def approx_cutoff(frame: DataFrame, q: float = 0.8, accuracy: int = 10_000,
                   date_col: str = "week_end_date") -> DataFrame:
     """Approximate row quantile from a mergeable sketch; rank error at most n / accuracy.
 
-    holdout_rows is exact for the returned cut.
+    holdout_rows is exact for the returned cut. The frame is computed once; both steps read a written copy of its days.
     """
-    x = frame.select(day_number(date_col).alias("x"))
+    x = materialize(frame.select(day_number(date_col).alias("x")), "days")
     cut = x.agg(F.percentile_approx("x", q, accuracy).alias("c")).first()["c"]
     cut_lit = F.lit(cut).cast("double")
     return x.agg(F.count(F.when(F.col("x") > cut_lit, 1)).alias("holdout_rows")).select(

@@ -21,9 +21,15 @@ from shelfcast.sources import workbooks as wb
 from shelfcast.sources.tables import read_table, write_table
 
 
-def ingest_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivered workbook rows read into typed movement rows (valid data rows only)."""
-    return wb.ingest_workbooks(read_table(spark, tables_dir, "workbook_rows"))
+def ingest_workbooks(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Delivered workbook rows read into typed movement rows (valid data rows only).
+
+    They are written as a table to ``path``, a new folder under the checkpoint folder when not given, and read back.
+    """
+    path = path or scratch_path(spark, "workbook-movement")
+    rows = wb.ingest_workbooks(read_table(spark, tables_dir, "workbook_rows"))
+    write_table(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def workbook_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +95,7 @@ def prepare_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
     Writes ``transactions``, ``stores``, ``products``, ``movement_quarantine`` and
     ``workbook_quarantine`` under ``out_dir`` (a new folder under the checkpoint
-    folder when not given), overwriting earlier outputs. Returns one row:
+    folder when not given); existing outputs are an error. Returns one row:
     transactions, stores (distinct store_id in the sheet) and products
     (distinct upc in the sheet).
     """

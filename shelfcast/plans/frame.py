@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions import columns as C
 from shelfcast.operators import features as feat
 from shelfcast.operators import split
 from shelfcast.operators.frame import frame_sort_order
@@ -12,13 +13,20 @@ from shelfcast.operators.metrics import evaluate_forecast
 from shelfcast.plans import inputs
 from shelfcast.plans.sql import CURRENT_CTE, CURRENT_FEATURES_CTE, CUT_CTE, MODEL_FRAME_CTE, with_ctes
 from shelfcast.schemas import KEY, MODEL_FRAME_COLUMNS
+from shelfcast.session import scratch_path
 from shelfcast.sources.tables import write_table
 
 
-def build_model_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_model_frame(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """The weekly model frame: current rows, store and product attributes, calendar, price,
-    promotion, lag and rolling-demand columns, and the two quality ratios."""
-    return inputs.frame(spark, tables_dir)
+    promotion, lag and rolling-demand columns, and the two quality ratios.
+
+    It is written to ``path``, a new folder under the checkpoint folder when not given, and read back.
+    """
+    path = path or scratch_path(spark, "model-frame")
+    frame = inputs.frame(spark, tables_dir)
+    write_model_frame(frame, path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def write_model_frame(frame: DataFrame, path: str) -> None:
@@ -56,7 +64,8 @@ def qc_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lagged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feat.add_lag_features(feat.add_price_promo(inputs.current_rows(spark, tables_dir)))
+    rows = inputs.current_rows(spark, tables_dir, columns=("units", "price", "base_price", "visits", "hhs"))
+    return feat.add_lag_features(rows.withColumn("discount_pct", C.discount_pct("price", "base_price")))
 
 
 def demand_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +105,7 @@ def split_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def naive_forecast_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout error of the trailing four-row mean: the bar the demand model must beat."""
-    frame = inputs.materialized_frame(spark, tables_dir)
+    frame = inputs.materialized_frame(spark, tables_dir, columns=("week_end_date", "units", "units_roll_4"))
     holdout = split.time_cutoff(frame).holdout(frame)
     return evaluate_forecast(holdout, "units", "units_roll_4")
 

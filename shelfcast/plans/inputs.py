@@ -6,6 +6,8 @@ Spark; nothing here collects data to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.current import current_movement
@@ -25,10 +27,11 @@ def workbook_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_workbooks(read_table(spark, tables_dir, "workbook_rows"))
 
 
-def current_rows(spark: SparkSession, tables_dir: str, with_workbooks: bool = True) -> DataFrame:
-    """Current sales rows from movement loads and, optionally, workbook deliveries."""
+def current_rows(spark: SparkSession, tables_dir: str, with_workbooks: bool = True,
+                 columns: Sequence[str] | None = None) -> DataFrame:
+    """Current sales rows from movement loads and, optionally, workbook deliveries; with ``columns``, only these and the key."""
     wb = workbook_movement(spark, tables_dir) if with_workbooks else None
-    return current_movement(movement(spark, tables_dir), wb)
+    return current_movement(movement(spark, tables_dir), wb, columns=columns)
 
 
 def clean_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,6 +49,8 @@ def frame(spark: SparkSession, tables_dir: str, with_workbooks: bool = True) ->
     )
 
 
-def materialized_frame(spark: SparkSession, tables_dir: str, with_workbooks: bool = True) -> DataFrame:
-    """The model frame, computed once and written under the checkpoint folder for jobs that read it several times."""
-    return materialize(frame(spark, tables_dir, with_workbooks), "model-frame")
+def materialized_frame(spark: SparkSession, tables_dir: str, with_workbooks: bool = True,
+                       columns: Sequence[str] | None = None) -> DataFrame:
+    """The model frame, or some of its columns, computed once and written under the checkpoint folder for jobs that read it several times."""
+    whole = frame(spark, tables_dir, with_workbooks)
+    return materialize(whole.select(*columns) if columns else whole, "model-frame")

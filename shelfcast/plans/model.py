@@ -19,7 +19,7 @@ from shelfcast.operators import split
 from shelfcast.operators.metrics import error_aggregates, evaluate_forecast
 from shelfcast.operators.metrics import metrics_long as long_metrics
 from shelfcast.plans import inputs
-from shelfcast.plans.recommend import RunInputs, run_inputs
+from shelfcast.plans.recommend import RunInputs, run_inputs, write_recommendations
 from shelfcast.plans.reports import METRICS_REPORT_SCHEMA
 from shelfcast.plans.sql import CUT_CTE, with_ctes
 from shelfcast.schemas import CATEGORICAL_INPUTS, KEY, NUMERIC_INPUTS
@@ -68,7 +68,7 @@ def holdout_predictions(fit: FittedRun, model: PipelineModel | None = None) -> D
 
 def encode_categoricals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one-hot slot of every category value seen in history."""
-    frame = inputs.materialized_frame(spark, tables_dir)
+    frame = inputs.materialized_frame(spark, tables_dir, columns=tuple(dict.fromkeys(("week_end_date", *CATEGORICAL_INPUTS))))
     return mdl.category_slots(split.time_cutoff(frame).history(frame))
 
 
@@ -94,18 +94,17 @@ def predict_holdout_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Holdout error of the demand model: mae, smape and test_rows."""
-    return evaluate_forecast(holdout_predictions(fitted_run(spark, tables_dir)))
+    """Holdout error of the demand model: mae, smape and test_rows. Model and report get new folders under the checkpoint folder."""
+    return train_and_evaluate_job(spark, tables_dir, scratch_path(spark, "demand-model"), scratch_path(spark, "metrics"))
 
 
 def train_and_evaluate_job(spark: SparkSession, tables_dir: str, model_path: str, metrics_path: str,
                            params: mdl.DemandModelParams = mdl.DemandModelParams()) -> DataFrame:
-    """Fit, save encoder and model together, and write the metrics report with a header."""
+    """Fit, save encoder and model together, write the metrics report with a header and read it back."""
     fit = fitted_run(spark, tables_dir, params)
-    fit.model.write().overwrite().save(model_path)
-    metrics = evaluate_forecast(holdout_predictions(fit))
-    write_report(metrics.coalesce(1), metrics_path)
-    return metrics
+    fit.model.write().save(model_path)
+    write_report(evaluate_forecast(holdout_predictions(fit)).coalesce(1), metrics_path)
+    return read_report(spark, metrics_path, METRICS_REPORT_SCHEMA)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
@@ -117,7 +116,7 @@ def save_load_model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame
     """Predictions of the fitted model next to those of its saved and reloaded copy."""
     fit = fitted_run(spark, tables_dir)
     path = scratch_path(spark, "demand-model")
-    fit.model.write().overwrite().save(path)
+    fit.model.write().save(path)
     reloaded = load_model(spark.newSession(), path)
     holdout = fit.run.holdout.select(*MODEL_INPUTS)
     first = mdl.predict_units(fit.model, holdout).withColumnRenamed("units_pred", "_first")
@@ -167,12 +166,12 @@ def recommend_with_model(fit: FittedRun, model: PipelineModel) -> DataFrame:
     return pol.recommendations_from_wide(wide)
 
 
-def recommend_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Best price and promotion per holdout row under both policies, scored by the saved demand model."""
+def recommend_actions(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """Best price and promotion per holdout row under both policies, scored by the saved demand model and written as a report."""
     fit = fitted_run(spark, tables_dir)
     path = scratch_path(spark, "demand-model")
-    fit.model.write().overwrite().save(path)
-    return recommend_with_model(fit, load_model(spark, path))
+    fit.model.write().save(path)
+    return write_recommendations(recommend_with_model(fit, load_model(spark, path)), report_path)
 
 
 # Reference SQL (DuckDB) stating what a query returns, over the raw tables.

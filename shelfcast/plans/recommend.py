@@ -25,7 +25,8 @@ from shelfcast.plans.sql import (
     with_ctes,
 )
 from shelfcast.schemas import KEY, RECOMMENDATION_COLUMNS
-from shelfcast.sources.tables import read_table, write_report
+from shelfcast.session import scratch_path
+from shelfcast.sources.tables import read_report, read_table, write_report
 
 
 @dataclass
@@ -58,7 +59,7 @@ def run_inputs(spark: SparkSession, tables_dir: str, config_id: int = 1, with_wo
 
 def promo_combo_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each feature, display and price-cut combination in history."""
-    frame = inputs.materialized_frame(spark, tables_dir)
+    frame = inputs.materialized_frame(spark, tables_dir, columns=("week_end_date", *pol.PROMO_FLAGS))
     return pol.promo_combo_counts(split.time_cutoff(frame).history(frame))
 
 
@@ -119,14 +120,20 @@ def recommend_formula(run: RunInputs, contexts: DataFrame | None = None) -> Data
     return pol.recommend(ctx, run.config, run.combos())
 
 
-def recommend_actions_formula(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Best price and promotion per holdout row under both policies, formula-scored."""
-    return recommend_formula(run_inputs(spark, tables_dir))
+def write_recommendations(recs: DataFrame, path: str | None = None) -> DataFrame:
+    """Write recommendations as a CSV report with a header, and read them back.
+
+    Without ``path`` the report gets a new folder under the checkpoint folder.
+    """
+    path = path or scratch_path(recs.sparkSession, "recommendations")
+    recs = recs.select(*RECOMMENDATION_COLUMNS)
+    write_report(recs, path)
+    return read_report(recs.sparkSession, path, recs.schema)
 
 
-def write_recommendations(recs: DataFrame, path: str) -> None:
-    """Write recommendations as a CSV report with a header."""
-    write_report(recs.select(*RECOMMENDATION_COLUMNS), path)
+def recommend_actions_formula(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Best price and promotion per holdout row under both policies, formula-scored and written as a report."""
+    return write_recommendations(recommend_formula(run_inputs(spark, tables_dir)), path)
 
 
 def policy_revenue_gap(spark: SparkSession, tables_dir: str) -> DataFrame:

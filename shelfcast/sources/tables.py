@@ -26,11 +26,11 @@ def read_tables(spark: SparkSession, tables_dir: str, names: Iterable[str] = TAB
 
 def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = (),
                 sort_within: Iterable[str] = ()) -> None:
-    """Overwrite a Parquet table, optionally partitioned and sorted within files."""
+    """Write a new Parquet table, optionally partitioned and sorted within files; an existing path is an error."""
     sort_within = list(sort_within)
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
-    writer = df.write.mode("overwrite")
+    writer = df.write
     partition_by = list(partition_by)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -38,8 +38,8 @@ def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = (),
 
 
 def write_report(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV report with a header, as a folder of part files."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a new CSV report with a header, as a folder of part files; an existing path is an error."""
+    df.write.option("header", True).csv(path)
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
