@@ -1,17 +1,20 @@
 """Encoding into sub-word pieces with merge dropout, and exact decoding.
 
-Text is split into characters, and an agenda merges neighbours, best-scored piece first. With dropout, a hash of
-seed, word and place decides for every candidate merge whether it is skipped, so a seed always gives the same
-segmentation, another seed another one, and each of them decodes to the same text.
+Text is split into characters, and an agenda merges neighbours, best-scored piece first. With dropout, every candidate
+merge at every place of every document is skipped or not by a draw of its own. The draws follow from seed and
+document, so a seed always gives the same segmentation, another seed another one, and each of them decodes to the
+same text. What is remembered of a word is what it becomes when given merges are skipped, never the draws.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +26,12 @@ from pyspark.sql import types as T
 from shelfcast.sources.tables import read_table
 
 DROPOUT = 0.1
-#: Documents draw one of so many segmentations of each word.
-VARIANTS = 2
-#: Segmented words that a task remembers; the memory is emptied when it is full.
+#: Segmentations that a task remembers; the memory is emptied when it is full.
 REMEMBERED_WORDS = 1_000_000
+#: Longer words, and words with more skipped merges, rarely come again in the same way and are not remembered.
+_REMEMBERED_LENGTH, _REMEMBERED_SKIPS = 32, 3
+#: More merges than any text has.
+_NEVER = 1 << 62
 _SPACE = "▁"
 #: Stands for a space mark that is part of the text: in no piece, so it is written as bytes.
 _LITERAL_MARK = "\0" + _SPACE
@@ -51,26 +56,42 @@ class Pieces:
         for b, i in self.byte_ids.items():
             self.bytes[i] = bytes([b])
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
-        self.dropout, self.seed = int(dropout * (1 << 32)), seed
+        self.dropout, self.seed = dropout, seed
         # Pieces hold spaces at their start only, so no merge crosses into a word; none crosses a line end in no piece.
         ends = "" if any("\n" in p for p in self.ids) else r"\n"
         self.words = re.compile(rf"{ends or '(?!)'}| *[^ {ends}]+| +")
-        self.known: dict[tuple[int, str], bytes] = {}
-
-    def segment(self, word: str, variant: int = 0) -> list[str]:
-        """Pieces of one word; those that are no piece of the model are single characters."""
+        self.known: dict[str | tuple[str, tuple[int, ...]], tuple[int, bytes]] = {}
+
+    def _gaps(self, key: int) -> Iterator[int]:
+        """How many merges are made before each one that is skipped, through a whole text."""
+        if self.dropout <= 0:
+            yield from repeat(_NEVER)
+        made = math.log1p(-self.dropout) if self.dropout < 1 else -math.inf
+        draws = np.random.PCG64([self.seed & (1 << 64) - 1, key])
+        while True:
+            chance = (draws.random_raw(256) + 1.0) / 2.0 ** 64
+            yield from np.minimum(np.log(chance) / made, _NEVER).astype(np.int64).tolist()
+
+    def segment(self, word: str, key: int = 0) -> list[str]:
+        """Pieces of a word that stands alone; those that are no piece of the model are single characters."""
+        return self._merge(word, self._gaps(key))[0]
+
+    def _merge(self, word: str, gaps: Iterator[int]) -> tuple[list[str], int]:
+        """Pieces of one word, and how many merges are left of the last gap."""
         parts = [_SPACE if c == " " else _LITERAL_MARK if c == _SPACE else c for c in word]
         n, order = len(parts), self.order
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = [(order[p], i, p) for i in range(n - 1) if (p := parts[i] + parts[i + 1]) in order]
         heapify(agenda)
-        key = xxhash.xxh32_intdigest(word, self.seed * VARIANTS + variant) if self.dropout else 0
+        left = next(gaps)
         while agenda:
             _, i, piece = heappop(agenda)
             if not parts[i] or (j := after[i]) >= n or parts[i] + parts[j] != piece:
                 continue
-            if self.dropout and ((key ^ (i * 0x9E3779B1) ^ (self.ids[piece] * 0x85EBCA6B)) * 0xC2B2AE3D >> 7) & 0xFFFFFFFF < self.dropout:
+            if not left:
+                left = next(gaps)
                 continue
+            left -= 1
             parts[i], parts[j], after[i] = piece, "", after[j]
             if after[j] < n:
                 before[after[j]] = i
@@ -78,23 +99,40 @@ class Pieces:
                     heappush(agenda, (order[p], i, p))
             if before[i] >= 0 and (p := parts[before[i]] + piece) in order:
                 heappush(agenda, (order[p], before[i], p))
-        return [p for p in parts if p]
-
-    def encode(self, text: str, variant: int = 0) -> np.ndarray:
-        """Ids of a whole text; an empty text has none."""
+        return [p for p in parts if p], left
+
+    def _remember(self, word: str, skips: tuple[int, ...]) -> tuple[int, bytes]:
+        """The merges after the last skipped one, and the ids, when after these gaps a merge is skipped and later none."""
+        parts, left = self._merge(word, chain(skips, [_NEVER]))
+        if len(self.known) >= REMEMBERED_WORDS:
+            self.known.clear()
+        found = self.known[(word, skips) if skips else word] = _NEVER - left, self._packed(parts)
+        return found
+
+    def encode(self, text: str, key: int = 0) -> np.ndarray:
+        """Ids of a whole text; an empty text has none. Texts of different keys draw apart."""
         if not text:
             return np.empty(0, self.dtype)
-        known, found = self.known, []
+        known, found, gaps = self.known, [], self._gaps(key)
+        left = next(gaps)
         for word in self.words.findall(" " + text):
-            ids = known.get((variant, word))
-            if ids is None:
-                if len(known) >= REMEMBERED_WORDS:
-                    known.clear()
-                ids = known[variant, word] = np.array(
-                    [i for p in self.segment(word, variant) for i in self._ids(p)], self.dtype).tobytes()
+            skips: tuple[int, ...] = ()
+            while len(word) <= _REMEMBERED_LENGTH and len(skips) <= _REMEMBERED_SKIPS:
+                merges, ids = known.get((word, skips) if skips else word) or self._remember(word, skips)
+                if left >= merges:
+                    left -= merges
+                    break
+                skips += (left,)
+                left = next(gaps)
+            else:
+                parts, left = self._merge(word, chain(skips, [left], gaps))
+                ids = self._packed(parts)
             found.append(ids)
         return np.frombuffer(b"".join(found), self.dtype)
 
+    def _packed(self, parts: list[str]) -> bytes:
+        return np.array([i for p in parts for i in self._ids(p)], self.dtype).tobytes()
+
     def _ids(self, piece: str) -> list[int]:
         i = self.ids.get(piece)
         return [i] if i is not None else [self.byte_ids[b] for b in piece[-1].encode("utf-8", "surrogatepass")]
@@ -114,7 +152,7 @@ def encode_pieces(docs: DataFrame, model_file: str, dropout: float = DROPOUT, se
     """Add ``piece_ids`` and ``decodes`` to all columns of ``docs`` (doc_id, text).
 
     ``decodes`` tells whether the ids give the text back. A null text has null ids and a null ``decodes``; an empty one has
-    no ids. Equal rows get equal ids. Columns of these names that are already there are replaced.
+    no ids. Rows of equal doc_id and text get equal ids. Columns of these names that are already there are replaced.
     """
     names = ("piece_ids", "decodes")
     docs = docs.drop(*names)
@@ -127,7 +165,7 @@ def encode_pieces(docs: DataFrame, model_file: str, dropout: float = DROPOUT, se
             for at in range(0, batch.num_rows, 1000):
                 some = batch.slice(at, 1000)
                 texts = some.column("text").to_pylist()
-                ids = [None if t is None else pieces.encode(t, xxhash.xxh32_intdigest(str(k)) % VARIANTS)
+                ids = [None if t is None else pieces.encode(t, xxhash.xxh64_intdigest(t, xxhash.xxh64_intdigest(str(k))))
                        for k, t in zip(some.column("doc_id").to_pylist(), texts)]
                 same = [None if t is None else pieces.decode(i) == t for i, t in zip(ids, texts)]
                 added = [pa.array([None if i is None else i.astype(np.int32) for i in ids], pa.list_(pa.int32())), pa.array(same, pa.bool_())]

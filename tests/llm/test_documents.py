@@ -92,6 +92,17 @@ def test_pieces_without_dropout_are_the_model_s_and_all_decode(spark, odd, empty
     assert pieces.encode_pieces(empty, pieces.piece_model(tokenizer_dir)).count() == 0
 
 
+def test_each_occurrence_of_a_word_draws_its_own_dropout(spark, tokenizer_dir):
+    file, text = pieces.piece_model(tokenizer_dir), "recommendation " * 200
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text), (None, text + "x")], "doc_id long, text string")
+    with open(file, "rb") as f:
+        names = pieces.Pieces(f.read()).bytes
+    rows = pieces.encode_pieces(docs.coalesce(1), file, dropout=0.3).collect()
+    split = [b"|".join(names[i] for i in r.piece_ids).split(b"| ") for r in rows]
+    assert all(r.decodes for r in rows) and all(len(set(words)) > 20 for words in split)
+    assert split[0] == split[1] and len({tuple(words[:200]) for words in split}) == 4
+
+
 def test_near_duplicates_equal_brute_force(spark, odd, empty):
     texts = dict(enumerate(_texts(2) + ODD))
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
