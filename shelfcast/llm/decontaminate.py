@@ -25,6 +25,7 @@ PASSAGE_WORDS = 128
 #: A passage is a candidate from this share of the score that the item reaches against itself.
 THRESHOLD = 0.5
 #: The share of the word triples of a question, and of an answer, that must occur in the text around a candidate.
+#: Shorter ones must occur there as they are.
 OVERLAP = 0.5
 ITEMS_A_BLOCK = 4
 #: Items are indexed in lots of this size; more items mean more lots, and no larger index in a task.
@@ -40,8 +41,17 @@ def words(text: str | None) -> list[str]:
     return _MARKS.sub(" ", (text or "").lower()).split()
 
 
-def _triples(found: list[str]) -> set[tuple[str, ...]]:
-    return {tuple(found[i:i + 3]) for i in range(max(1, len(found) - 2))} if found else set()
+def _runs(found: list[str], n: int) -> set[tuple[str, ...]]:
+    return set(zip(*(found[i:] for i in range(n))))
+
+
+def _share(part: list[str], near: list[str]) -> float:
+    """The share of the part's word triples that occur nearby; a part of one or two words occurs whole or not at all."""
+    if not part:
+        return 1.0
+    n = min(3, len(part))
+    runs = _runs(part, n)
+    return len(runs & _runs(near, n)) / len(runs)
 
 
 class ItemIndex:
@@ -117,8 +127,8 @@ class ItemIndex:
         for item, at, score in self.search(found):
             _, question, answer = self.items[item]
             size = len(question) + len(answer)
-            near = _triples(found[max(0, at - size):at + PASSAGE_WORDS + size])
-            shares = [len(t & near) / len(t) if (t := _triples(part)) else 1.0 for part in (question, answer)]
+            near = found[max(0, at - size):at + PASSAGE_WORDS + size]
+            shares = [_share(part, near) for part in (question, answer)]
             if min(shares) >= OVERLAP:
                 best[item] = max(best.get(item, (0.0, 0.0, 0.0)), (min(1.0, score), *shares))
         for item, row in best.items():

@@ -154,6 +154,16 @@ def test_benchmark_items_are_found_and_clean_texts_left(spark, odd, empty):
     assert decontaminate.find_leaks(odd, benchmark.limit(0)).count() == 0
 
 
+def test_short_questions_and_answers_are_found(spark):
+    text = _texts(6, 1)[0]
+    items = [(0, "what is the capital of france", "Paris"), (1, "who wrote the old tale of the whale", "Herman M."), (2, "six times seven", "42"), (3, "best letter", "B")]
+    docs = [(k, f"{text} {q.upper()}? {a}! {text}") for k, q, a in items]
+    docs += [(10, f"{text} {items[0][1]} {text}"), (11, f"{text} {items[1][1]} M. Herman {text}")]
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, question string, answer string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k, *_ in items}
+
+
 def test_shards_keep_to_their_limit(spark, odd, empty):
     docs = spark.createDataFrame([(k, "x" * (50 + k % 7)) for k in range(2000)] + [(5000, "y" * 9000), (5001, None)], "doc_id long, text string")
     path = scratch_path(spark, "shards")
