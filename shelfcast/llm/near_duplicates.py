@@ -2,7 +2,7 @@
 
 Two documents link when their shingle sets have a Jaccard similarity of 0.75 or more. All shingles stand in one
 global order, rare ones first. A pair that links shares one of its rarest shingles, which finds the
-candidates. The order is cut into fragments; the overlap of a pair is counted in each fragment apart, and
+candidates. The shingles are cut into fragments; the overlap of a pair is counted in each fragment apart, and
 the counts are summed. Equal sets are compared once, and within a group that is already connected no further
 pair is looked at, so a group of copies costs as much as its size and not its square.
 """
@@ -25,9 +25,9 @@ WORDS = 5
 #: Two sets link when 100 * intersection >= PERCENT * union.
 PERCENT = 75
 FRAGMENTS = 4
-#: Shingles are numbers of 40 bits. Their frequencies are counted in 2 ** _CELL_BITS cells, which tell hot ones apart.
-_GRAM_BITS, _CELL_BITS = 40, 21
-_GRAM_BYTES = _GRAM_BITS // 8
+#: Shingles are numbers of 64 bits. Their first _SHORT_BITS find candidates only: shingles that share them add pairs to
+#: compare, and lose none. Frequencies are counted in 2 ** _CELL_BITS cells, which tell hot shingles apart.
+_GRAM_BITS, _SHORT_BITS, _CELL_BITS = 64, 40, 21
 #: The sets that hold a shingle this hot are dealt over so many parts; the sets of any other shingle fit in one task.
 _SPREAD_HEAT, _SPREAD_PARTS = 7, 64
 #: A posting's spot packs how hot the set is on average, its size, and the shingle's place in its order.
@@ -49,18 +49,16 @@ def shingles(text: str | None) -> np.ndarray:
     for k in range(min(WORDS, len(h))):
         mixed = (mixed + h[k:k + n]) * _MIX[k]
         mixed ^= mixed >> np.uint64(32)
-    mixed = np.sort(mixed * _MIX[-1] >> np.uint64(64 - _GRAM_BITS))
+    mixed = np.sort(mixed * _MIX[-1])
     return mixed[np.r_[True, mixed[1:] != mixed[:-1]]]
 
 
 def _pack(grams: np.ndarray) -> bytes:
-    return grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_GRAM_BYTES].tobytes()
+    return grams.astype("<u8").tobytes()
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    whole = np.zeros((len(data) // _GRAM_BYTES, 8), np.uint8)
-    whole[:, :_GRAM_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, _GRAM_BYTES)
-    return whole.view("<u8").ravel()
+    return np.frombuffer(data, "<u8")
 
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:
@@ -72,7 +70,7 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
                 some = batch.slice(at, 1000)
                 found = [shingles(t.as_py()) for t in some.column("text")]
                 packed = [_pack(g) for g in found]
-                ids = [xxhash.xxh64_intdigest(p) >> 1 if p else None for p in packed]
+                ids = [xxhash.xxh64_intdigest(p) - (1 << 63) if p else None for p in packed]
                 yield pa.record_batch([some.column("doc_id"), pa.array(ids, pa.int64()), pa.array(map(len, found), pa.int64()),
                                        pa.array(packed, pa.binary())], names=["doc_id", "set_id", "size", "grams"])
 
@@ -107,9 +105,9 @@ def _hot_cells(sets: DataFrame) -> np.ndarray:
 
 
 def _ordered(grams: np.ndarray, hot: np.ndarray) -> np.ndarray:
-    """Places in the global order: how hot the shingle is, then its number."""
+    """Places in the global order: how hot the shingle is, then its short number. Different shingles can share a place."""
     heat = hot[(grams >> np.uint64(_GRAM_BITS - _CELL_BITS)).astype(np.int64)].astype(np.uint64)
-    return np.sort(heat << np.uint64(_GRAM_BITS) | grams)
+    return np.sort(heat << np.uint64(_SHORT_BITS) | grams >> np.uint64(_GRAM_BITS - _SHORT_BITS))
 
 
 def _least_overlap(a: Column, b: Column) -> Column:
@@ -127,14 +125,14 @@ def _may_link(a: str, b: str) -> Column:
     return F.least(sizes[0] - at(a), sizes[1] - at(b)) >= _least_overlap(*sizes)
 
 
-def _partial_overlaps(pairs: DataFrame, sets: DataFrame, hot, fragments: range) -> DataFrame:
+def _partial_overlaps(pairs: DataFrame, sets: DataFrame, fragments: range) -> DataFrame:
     """For pairs (a, b): the common shingles of each pair in these fragments, and how many shingles each side has there.
 
     Only sets that occur in a pair are sent. A bit for each possible remainder of a set_id tells which these are; a
     set that shares its remainder with one of them is sent in vain, and joins with nothing.
     """
     bits = 24
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select((F.col("id") % (1 << bits)).alias("id"))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(F.col("id").bitwiseAND((1 << bits) - 1).alias("id"))
     wanted = np.zeros(1 << bits - 6, np.int64)
     for word, mask in ids.groupBy((F.shiftright("id", 6)).alias("word")).agg(
             F.bit_or(F.expr("shiftleft(1L, cast(id & 63 as int))"))).toLocalIterator():
@@ -148,9 +146,9 @@ def _partial_overlaps(pairs: DataFrame, sets: DataFrame, hot, fragments: range)
             for k, grams in zip(batch.column("set_id").to_pylist(), batch.column("grams")):
                 if wanted_bits[k % (1 << bits)] and k not in sent:
                     sent.add(k)
-                    order = _ordered(_unpack(grams.as_py()), hot.value)
-                    fragment = order >> np.uint64(_GRAM_BITS - 2) & np.uint64(FRAGMENTS - 1)
-                    rows += [(k, f, _pack(order[fragment == f])) for f in fragments]
+                    whole = _unpack(grams.as_py())
+                    fragment = whole & np.uint64(FRAGMENTS - 1)
+                    rows += [(k, f, _pack(whole[fragment == f])) for f in fragments]
             columns = zip(*rows) if rows else [[]] * 3
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.binary()))],
                                   names=["set_id", "fragment", "grams"])
@@ -159,7 +157,7 @@ def _partial_overlaps(pairs: DataFrame, sets: DataFrame, hot, fragments: range)
         for batch in batches:
             common = [len(np.intersect1d(_unpack(x.as_py()), _unpack(y.as_py()), assume_unique=True))
                       for x, y in zip(batch.column("left"), batch.column("right"))]
-            sizes = [[len(x.as_py()) // _GRAM_BYTES for x in batch.column(c)] for c in ("left", "right")]
+            sizes = [[len(x.as_py()) // 8 for x in batch.column(c)] for c in ("left", "right")]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *(pa.array(c, pa.int64()) for c in (common, *sizes))],
                                              names=["a", "b", "common", "in_a", "in_b"])
 
@@ -172,16 +170,16 @@ def _partial_overlaps(pairs: DataFrame, sets: DataFrame, hot, fragments: range)
     return counted.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("common", "in_a", "in_b")])
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, hot) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b, size_a, size_b) that link.
 
     The first fragment alone rules most others out: even if all the rest were common, they would not link.
     """
     least = _least_overlap(F.col("size_a"), F.col("size_b"))
     rest = F.least(F.col("size_a") - F.col("in_a"), F.col("size_b") - F.col("in_b"))
-    first = _partial_overlaps(pairs, sets, hot, range(1)).join(pairs, ["a", "b"]).where(F.col("common") + rest >= least)
+    first = _partial_overlaps(pairs, sets, range(1)).join(pairs, ["a", "b"]).where(F.col("common") + rest >= least)
     first = materialize(first.select("a", "b", "size_a", "size_b", F.col("common").alias("before")), "pairs")
-    return (_partial_overlaps(first, sets, hot, range(1, FRAGMENTS)).join(first, ["a", "b"])
+    return (_partial_overlaps(first, sets, range(1, FRAGMENTS)).join(first, ["a", "b"])
             .where(F.col("common") + F.col("before") >= least).select("a", "b"))
 
 
@@ -221,8 +219,9 @@ def link_documents(docs: DataFrame) -> DataFrame:
                         sent.add(k)
                         order = _ordered(_unpack(grams.as_py()), hot.value)
                         first = order[:len(order) - -(-PERCENT * len(order) // 100) + 1]
-                        heat = min(4095, int(100 * (order >> np.uint64(_GRAM_BITS)).mean()))
-                        parts.append((first.astype(np.int64), np.full(len(first), k), (heat << _SIZE_BITS + _AT_BITS) + (len(order) << _AT_BITS) + np.arange(len(first))))
+                        at = np.flatnonzero(np.r_[True, first[1:] != first[:-1]])
+                        heat = min(4095, int(100 * (order >> np.uint64(_SHORT_BITS)).mean()))
+                        parts.append((first[at].astype(np.int64), np.full(len(at), k), (heat << _SIZE_BITS + _AT_BITS) + (len(order) << _AT_BITS) + at))
                 columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0, np.int64)] * 3
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["gram", "id", "spot"])
 
@@ -230,8 +229,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
     #    others have in common and so stands in the middle of a group of edited copies.
     rare = filled.select("set_id", "grams").mapInArrow(rarest, "gram long, id long, spot long")
     one = F.struct(F.shiftright("spot", _SIZE_BITS + _AT_BITS).alias("heat"), "id", "spot")
-    spread = F.shiftright("gram", _GRAM_BITS) >= _SPREAD_HEAT
-    part = F.when(spread, F.col("id") % _SPREAD_PARTS).otherwise(0)
+    spread = F.shiftright("gram", _SHORT_BITS) >= _SPREAD_HEAT
+    part = F.when(spread, F.col("id").bitwiseAND(_SPREAD_PARTS - 1)).otherwise(0)
     ends = (rare.select("gram", part.alias("part"), one.alias("x"))
             .withColumns({k: F.expr(f"{k}(x) over (partition by gram, part)") for k in ("min", "max")}))
     shared = materialize(ends.where(spread | (F.col("min.id") != F.col("max.id"))).select("gram", "x", F.col("max").alias("hottest")), "shared-shingles")
@@ -243,7 +242,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
         *[c(x, y)["id"].alias(k) for k, c in (("a", lower), ("b", higher))],
         *[_size(c(x, y)["spot"]).alias(f"size_{k}") for k, c in (("a", lower), ("b", higher))])
     pairs = materialize(ordered(met, "x", "hottest").distinct(), "pairs")
-    links = materialize(_linked(pairs, filled, hot), "links")
+    links = materialize(_linked(pairs, filled), "links")
     labels = connect(links)
 
     # 2. What shares a rare shingle and is not connected yet is compared in full. In each shingle's rows, those of the
@@ -257,7 +256,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     others = mixed.where("part != main").select("gram", F.col("x").alias("y"), F.col("part").alias("other"))
     open_ = mixed.join(others, "gram").where("part != other and (part = main or x.id < y.id)")
     rest = materialize(ordered(open_, "x", "y").distinct().join(pairs, ["a", "b"], "left_anti"), "pairs")
-    more = _linked(rest, filled, hot)
+    more = _linked(rest, filled)
     labels = connect(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(more))
 
     # 3. Documents take the smallest doc_id of their component.

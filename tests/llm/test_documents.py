@@ -120,6 +120,11 @@ def test_near_duplicates_equal_brute_force(spark, odd, empty):
     assert near_duplicates.link_documents(empty).count() == 0
 
 
+def test_every_shingle_of_a_very_long_text_counts():
+    n = 5_000_000
+    assert len(near_duplicates.shingles(" ".join(map(str, range(n))))) == n - near_duplicates.WORDS + 1
+
+
 def test_fingerprints_follow_the_next_document(spark, odd, empty):
     rows = fingerprints.fingerprint_neighbours(odd, fingerprints.fit_lexicon(odd)).collect()
     found = {r.doc_id: r for r in rows}
