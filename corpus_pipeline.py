@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import decontaminate, language, near_duplicates, pieces, quality
-from shelfcast.session import scratch_path
+from shelfcast.session import materialize, scratch_path
 from shelfcast.sources.tables import read_table
 
 
@@ -30,16 +30,26 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return quality.score_quality(docs, model).where("score >= 0.5").select(docs.columns)
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, which no two rows share; doc_id can repeat or be null. Written once, so that every job reads the same keys."""
+    return materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
-    kept = near_duplicates.link_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near duplicates: that with the smallest doc_id, and of several the first."""
+    keyed = _with_row_keys(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    linked = near_duplicates.link_documents(keyed.select(order.alias("doc_id"), "text"))
+    kept = linked.where("doc_id.row_key = component_id.row_key").select("doc_id.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, decontaminate.benchmark_items(spark, sf_dir)).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = _with_row_keys(docs)
+    texts = keyed.select(F.col("row_key").alias("doc_id"), "text")
+    leaks = decontaminate.find_leaks(texts, decontaminate.benchmark_items(spark, sf_dir)).select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

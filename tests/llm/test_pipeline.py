@@ -18,3 +18,15 @@ def test_each_stage_drops_what_it_should(spark, sf001):
     kept = {r.doc_id for r in result.select("doc_id").collect()}
     assert 9 in kept and not kept & {r[0] for r in made_up}
     assert result.where("not decodes").isEmpty() and set(docs.columns) < set(result.columns)
+
+
+def test_rows_without_an_id_or_with_the_same_one_count_apart(spark, sf001):
+    a, b, c = (" ".join(f"{p}{k}" for k in range(80)) for p in "abc")
+    item = spark.read.parquet(f"{sf001}/benchmark.parquet").first().text
+    made_up = [(5, a), (5, a), (5, a), (7, a), (None, a), (None, b), (None, b), (None, c), (5, c + " end"), (8, None)]
+    docs = spark.createDataFrame(made_up, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, sf001).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(5, a), (None, b), (5, c + " end"), (8, None)]))
+    docs = spark.createDataFrame([(None, f"{a} {item} {a}"), (None, b), (5, f"{b} {item}"), (5, c)], docs.schema)
+    kept = corpus_pipeline.without_benchmark(spark, docs, sf001).collect()
+    assert {tuple(r) for r in kept} == {(None, b), (5, c)}
