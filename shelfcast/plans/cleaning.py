@@ -13,23 +13,24 @@ from shelfcast.plans.sql import (
     CURRENT_CTE,
     VALID_CANDIDATES_CTE,
     WORKBOOK_PARSED_CTE,
+    Cte,
     with_ctes,
 )
 from shelfcast.schemas import LOAD_ORDER, MOVEMENT_COLUMNS
 from shelfcast.session import scratch_path
 from shelfcast.sources import workbooks as wb
-from shelfcast.sources.tables import read_table, write_table
+from shelfcast.sources.tables import read_table, read_written, write_table
 
 
 def ingest_workbooks(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Delivered workbook rows read into typed movement rows (valid data rows only).
 
-    They are written as a table to ``path``, a new folder under the checkpoint folder when not given, and read back.
+    They are written as a table to ``path``, or to a new folder under the checkpoint folder, and read back.
     """
     path = path or scratch_path(spark, "workbook-movement")
     rows = wb.ingest_workbooks(read_table(spark, tables_dir, "workbook_rows"))
     write_table(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return read_written(spark, path, rows.schema)
 
 
 def workbook_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,6 +38,11 @@ def workbook_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wb.workbook_quarantine(read_table(spark, tables_dir, "workbook_rows"))
 
 
+def reconcile_workbook_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered workbook checked against its own TOTAL line, to catch short, doubled or misread deliveries."""
+    return wb.reconcile_totals(read_table(spark, tables_dir, "workbook_rows"))
+
+
 def movement_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded movement rows rejected by validation, one per (source_file, source_row)."""
     return cur.movement_quarantine(read_table(spark, tables_dir, "movement"))
@@ -95,7 +101,8 @@ def prepare_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
     Writes ``transactions``, ``stores``, ``products``, ``movement_quarantine`` and
     ``workbook_quarantine`` under ``out_dir`` (a new folder under the checkpoint
-    folder when not given); existing outputs are an error. Returns one row:
+    folder when not given). A later run into the same folder replaces what readers
+    see, table by table; ``read_written`` reads them. Returns one row:
     transactions, stores (distinct store_id in the sheet) and products
     (distinct upc in the sheet).
     """
@@ -107,7 +114,7 @@ def prepare_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = N
                 sort_within=("store_num", "upc", "week_end_date"))
     write_table(inputs.clean_stores(spark, tables_dir), f"{out}/stores")
     write_table(read_table(spark, tables_dir, "product_lookup"), f"{out}/products")
-    tx = spark.read.parquet(f"{out}/transactions").agg(F.count(F.lit(1)).alias("transactions"))
+    tx = read_written(spark, f"{out}/transactions").agg(F.count(F.lit(1)).alias("transactions"))
     stores = read_table(spark, tables_dir, "store_lookup").agg(F.count_distinct("store_id").alias("stores"))
     prods = read_table(spark, tables_dir, "product_lookup").agg(F.count_distinct("upc").alias("products"))
     counts = tx.unionByName(stores, allowMissingColumns=True).unionByName(prods, allowMissingColumns=True)
@@ -151,6 +158,41 @@ WORKBOOK_QUARANTINE_SQL = with_ctes(
     "SELECT file_name, row_number, reason FROM wb_parsed WHERE reason IS NOT NULL",
 )
 
+TOTAL_LINES_CTE = Cte(
+    """
+total_lines AS (SELECT * FROM workbook_rows WHERE row_number > 1 AND upper(trim(cells[1])) = 'TOTAL'),
+rejects AS (
+  SELECT p.* FROM wb_parsed p ANTI JOIN total_lines t ON p.file_name = t.file_name AND p.row_number = t.row_number
+  WHERE reason IS NOT NULL
+)""",
+    WORKBOOK_PARSED_CTE,
+)
+
+RECONCILE_WORKBOOK_TOTALS_SQL = with_ctes(
+    [TOTAL_LINES_CTE],
+    """
+SELECT *, ingested_units - stated_units AS difference,
+       CASE WHEN stated_units IS NULL THEN 'no_total' WHEN ingested_units = stated_units THEN 'match'
+            ELSE 'mismatch' END AS status
+FROM (
+  SELECT f.file_name,
+         (SELECT count(*) FROM wb_parsed p WHERE p.file_name = f.file_name AND reason IS NULL) AS ingested_rows,
+         (SELECT CAST(coalesce(sum(units), 0) AS BIGINT) FROM wb_parsed p WHERE p.file_name = f.file_name AND reason IS NULL)
+           AS ingested_units,
+         (SELECT count(*) FROM rejects r WHERE r.file_name = f.file_name) AS rejected_rows,
+         (SELECT CAST(coalesce(sum(units), 0) AS BIGINT) FROM rejects r WHERE r.file_name = f.file_name) AS rejected_units,
+         t.stated_units
+  FROM (SELECT DISTINCT file_name FROM workbook_rows) f
+  LEFT JOIN (
+    SELECT file_name, CASE WHEN regexp_full_match(stated, '[+-]?[0-9]+') THEN TRY_CAST(stated AS BIGINT) END AS stated_units
+    FROM (SELECT file_name, row_number,
+                 trim(list_filter(cells[2:], lambda c: c IS NOT NULL AND c <> '')[1]) AS stated FROM total_lines)
+    QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY row_number DESC) = 1
+  ) t ON t.file_name = f.file_name
+)
+""",
+)
+
 MOVEMENT_QUARANTINE_SQL = """
 SELECT DISTINCT source_file, source_row,
   CASE WHEN week_end_date IS NULL OR store_num IS NULL OR upc IS NULL THEN 'missing_key'

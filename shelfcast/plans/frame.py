@@ -10,23 +10,24 @@ from shelfcast.operators import features as feat
 from shelfcast.operators import split
 from shelfcast.operators.frame import frame_sort_order
 from shelfcast.operators.metrics import evaluate_forecast
+from shelfcast.operators.point_in_time import known_lags
 from shelfcast.plans import inputs
-from shelfcast.plans.sql import CURRENT_CTE, CURRENT_FEATURES_CTE, CUT_CTE, MODEL_FRAME_CTE, with_ctes
+from shelfcast.plans.sql import CURRENT_CTE, CURRENT_FEATURES_CTE, CUT_CTE, MODEL_FRAME_CTE, VALID_CANDIDATES_CTE, Cte, with_ctes
 from shelfcast.schemas import KEY, MODEL_FRAME_COLUMNS
 from shelfcast.session import scratch_path
-from shelfcast.sources.tables import write_table
+from shelfcast.sources.tables import read_written, write_table
 
 
 def build_model_frame(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """The weekly model frame: current rows, store and product attributes, calendar, price,
     promotion, lag and rolling-demand columns, and the two quality ratios.
 
-    It is written to ``path``, a new folder under the checkpoint folder when not given, and read back.
+    It is written to ``path`` as the current version there, or to a new folder under the checkpoint folder, and read back.
     """
     path = path or scratch_path(spark, "model-frame")
     frame = inputs.frame(spark, tables_dir)
     write_model_frame(frame, path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return read_written(spark, path, frame.schema)
 
 
 def write_model_frame(frame: DataFrame, path: str) -> None:
@@ -83,6 +84,15 @@ def context_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _lagged(spark, tables_dir).select(*KEY, "price_lag_1", "discount_lag_1", "visits_lag_1", "hhs_lag_1")
 
 
+def point_in_time_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current row's lag features from only the loads that had arrived when its week began.
+
+    A model trained on these sees what a decision for the week could have seen; the frame's own lags also hold
+    restatements and late rows that came in afterwards.
+    """
+    return known_lags(inputs.movement(spark, tables_dir), inputs.workbook_movement(spark, tables_dir))
+
+
 def series_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Span, rows and missing weeks of every store-product series."""
     return feat.series_gaps(inputs.current_rows(spark, tables_dir))
@@ -151,6 +161,45 @@ CONTEXT_LAGS_SQL = with_ctes(
     "SELECT week_end_date, store_num, upc, price_lag_1, discount_lag_1, visits_lag_1, hhs_lag_1 FROM current_features",
 )
 
+KNOWN_LAGS_CTE = Cte(
+    """
+asked AS (SELECT DISTINCT week_end_date, store_num, upc FROM candidates),
+known AS (
+  SELECT a.week_end_date AS asked_week, c.*,
+         CASE WHEN c.base_price > 0 THEN greatest(-1.0, least(1.0, (c.base_price - c.price) / c.base_price))
+              ELSE 0.0 END AS discount
+  FROM asked a JOIN candidates c
+    ON a.store_num = c.store_num AND a.upc = c.upc AND c.week_end_date < a.week_end_date
+   AND c.loaded_at < CAST(a.week_end_date - 6 AS TIMESTAMP)
+  QUALIFY row_number() OVER (PARTITION BY a.week_end_date, c.store_num, c.upc, c.week_end_date
+                             ORDER BY c.loaded_at DESC, c.source_file DESC, c.source_row DESC) = 1
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY asked_week, store_num, upc ORDER BY week_end_date DESC) AS n FROM known
+),
+lags AS (
+  SELECT asked_week, store_num, upc, count(*) AS known_rows, max(week_end_date) AS last_known_week,
+         max(units) FILTER (n = 1) AS units_1, max(units) FILTER (n = 4) AS units_4, avg(units) FILTER (n <= 4) AS mean_4,
+         max(price) FILTER (n = 1) AS price_1,
+         max(CASE WHEN price IS NULL AND base_price > 0 THEN NULL ELSE discount END) FILTER (n = 1) AS discount_1,
+         max(visits) FILTER (n = 1) AS visits_1, max(hhs) FILTER (n = 1) AS hhs_1
+  FROM numbered GROUP BY ALL
+)""",
+    VALID_CANDIDATES_CTE,
+)
+
+POINT_IN_TIME_LAGS_SQL = with_ctes(
+    [KNOWN_LAGS_CTE],
+    """
+SELECT a.week_end_date, a.store_num, a.upc, coalesce(known_rows, 0) AS known_rows, last_known_week,
+       CAST(coalesce(units_1, 0) AS DOUBLE) AS units_lag_1, CAST(coalesce(units_4, 0) AS DOUBLE) AS units_lag_4,
+       coalesce(mean_4, 0.0) AS units_roll_4, coalesce(price_1, 0.0) AS price_lag_1,
+       coalesce(discount_1, 0.0) AS discount_lag_1, CAST(coalesce(visits_1, 0) AS DOUBLE) AS visits_lag_1,
+       CAST(coalesce(hhs_1, 0) AS DOUBLE) AS hhs_lag_1
+FROM asked a LEFT JOIN lags l ON a.week_end_date = l.asked_week AND a.store_num = l.store_num AND a.upc = l.upc
+""",
+)
+
 SERIES_GAP_REPORT_SQL = with_ctes(
     [CURRENT_CTE],
     """

@@ -67,7 +67,7 @@ wb_cells AS (
     {', '.join(_cell(n) for n in ('WEEK_END_DATE', 'STORE_NUM', 'UPC', 'UNITS', 'VISITS', 'HHS', 'SPEND', 'PRICE', 'BASE_PRICE', 'FEATURE', 'DISPLAY', 'TPR_ONLY'))}
   FROM workbook_rows w JOIN wb_header h ON w.file_name = h.file_name
   WHERE w.row_number > 1
-    AND len(list_filter(coalesce(w.cells, []), lambda c: c IS NOT NULL AND trim(c) <> '')) > 0
+    AND len(list_filter(coalesce(w.cells, []), lambda c: c IS NOT NULL AND c <> '')) > 0
 )"""
 )
 

@@ -46,7 +46,8 @@ HEADER_ROW = 1
 
 
 def _blank(cell: Column) -> Column:
-    return cell.isNull() | (F.trim(cell) == "")
+    """Null or empty text; a cell of spaces is not blank, but no field can be read from it."""
+    return cell.isNull() | (cell == "")
 
 
 def parse_cell(text: Column, kind: str) -> Column:
@@ -73,7 +74,7 @@ def header_positions(rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame
 
 
 def parsed_workbook_rows(rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
-    """Data rows that are not all blank, typed, with the rejection reason (NULL when valid).
+    """Data rows that are not all blank, typed, with their cells and the rejection reason (NULL when valid).
 
     reason is the first failing test: ``bad_key`` (date, store or UPC blank or
     unparsable), ``bad_units`` (units blank, unparsable or negative), ``bad_flag``
@@ -90,6 +91,7 @@ def parsed_workbook_rows(rows: DataFrame, header_row: int = HEADER_ROW) -> DataF
     parsed = joined.select(
         "file_name",
         "row_number",
+        "cells",
         *typed,
         F.col("file_name").alias("source_file"),
         F.col("row_number").cast("bigint").alias("source_row"),
@@ -123,3 +125,33 @@ def workbook_quarantine(rows: DataFrame, header_row: int = HEADER_ROW) -> DataFr
     return parsed_workbook_rows(rows, header_row).filter(F.col("reason").isNotNull()).select(
         "file_name", "row_number", "reason"
     )
+
+
+def reconcile_totals(rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
+    """Each workbook's ingested units next to those that its own TOTAL line states.
+
+    A total line starts with the cell TOTAL; the last one of a file counts, and its next cell that is not blank is the
+    stated number of units, in whatever column it stands. Files without one, or without a readable number, are
+    ``no_total``. Rejected rows leave total lines out. Every file gets a row, also one without a header or data.
+    """
+    is_total = F.upper(F.trim(F.get("cells", F.lit(0)))) == "TOTAL"
+    after_first = F.filter("cells", lambda cell, i: (i > 0) & ~_blank(cell))
+    stated = parse_cell(F.trim(F.get(after_first, F.lit(0))), "bigint")
+    valid = F.col("reason").isNull()
+    rejected = ~valid & ~F.coalesce(is_total, F.lit(False))
+    counted = parsed_workbook_rows(rows, header_row).groupBy("file_name").agg(
+        F.count_if(valid).alias("ingested_rows"),
+        F.sum(F.when(valid, F.col("units"))).alias("ingested_units"),
+        F.count_if(rejected).alias("rejected_rows"),
+        F.sum(F.when(rejected, F.col("units"))).alias("rejected_units"),
+        F.max(F.when(is_total, F.struct("row_number", stated.alias("units")))).alias("total_line"),
+    )
+    counts = ("ingested_rows", "ingested_units", "rejected_rows", "rejected_units")
+    difference = F.col("ingested_units") - F.col("stated_units")
+    return (
+        rows.select("file_name").distinct().join(counted, "file_name", "left")
+        .select("file_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+                F.col("total_line.units").alias("stated_units"))
+        .withColumn("difference", difference)
+        .withColumn("status", F.when(F.col("stated_units").isNull(), "no_total").when(difference == 0, "match").otherwise("mismatch"))
+    )

@@ -11,6 +11,7 @@ from shelfcast.plans import cleaning, frame, model, quality, recommend, reports
 CASES = {
     "ingest_workbooks": (cleaning.ingest_workbooks, cleaning.INGEST_WORKBOOKS_SQL),
     "workbook_quarantine": (cleaning.workbook_quarantine, cleaning.WORKBOOK_QUARANTINE_SQL),
+    "reconcile_workbook_totals": (cleaning.reconcile_workbook_totals, cleaning.RECONCILE_WORKBOOK_TOTALS_SQL),
     "movement_quarantine": (cleaning.movement_quarantine, cleaning.MOVEMENT_QUARANTINE_SQL),
     "current_movement": (cleaning.current_movement, cleaning.CURRENT_MOVEMENT_SQL),
     "restated_keys": (cleaning.restated_keys, cleaning.RESTATED_KEYS_SQL),
@@ -28,6 +29,7 @@ CASES = {
     "demand_lags": (frame.demand_lags, frame.DEMAND_LAGS_SQL),
     "trailing_units_mean": (frame.trailing_units_mean, frame.TRAILING_UNITS_MEAN_SQL),
     "context_lags": (frame.context_lags, frame.CONTEXT_LAGS_SQL),
+    "point_in_time_lags": (frame.point_in_time_lags, frame.POINT_IN_TIME_LAGS_SQL),
     "series_gap_report": (frame.series_gap_report, frame.SERIES_GAP_REPORT_SQL),
     "time_cutoff": (frame.time_cutoff, frame.TIME_CUTOFF_SQL),
     "split_by_time": (frame.split_by_time, frame.SPLIT_BY_TIME_SQL),
@@ -55,6 +57,8 @@ CASES = {
     "promo_lift_by_category": (reports.promo_lift_by_category, reports.PROMO_LIFT_BY_CATEGORY_SQL),
     "price_elasticity_by_category": (reports.price_elasticity_by_category,
                                      reports.PRICE_ELASTICITY_BY_CATEGORY_SQL),
+    "cross_promo_effects": (reports.cross_promo_effects, reports.CROSS_PROMO_EFFECTS_SQL),
+    "input_drift_report": (reports.input_drift_report, reports.INPUT_DRIFT_REPORT_SQL),
     "encode_categoricals": (model.encode_categoricals, model.ENCODE_CATEGORICALS_SQL),
 }
 
@@ -63,7 +67,7 @@ CASES = {
 CLEANING = ("ingest_workbooks", "workbook_quarantine", "movement_quarantine", "current_movement", "restated_keys",
             "clean_store_lookup", "conflicting_store_segments", "conflicting_product_rows", "first_movement_rows",
             "ingest_counts", "calendar_features", "discount_pct", "promo_flags", "qc_ratios", "demand_lags",
-            "trailing_units_mean", "context_lags", "series_gap_report", "unmatched_dimension_keys",
+            "trailing_units_mean", "context_lags", "point_in_time_lags", "reconcile_workbook_totals", "series_gap_report", "unmatched_dimension_keys",
             "movement_quality_counts", "load_lag_profile")
 
 

@@ -1,7 +1,7 @@
 import datetime as dt
 
 from shelfcast.schemas import WORKBOOK_ROWS_SCHEMA
-from shelfcast.sources.workbooks import ingest_workbooks, workbook_quarantine
+from shelfcast.sources.workbooks import ingest_workbooks, reconcile_totals, workbook_quarantine
 
 T0 = dt.datetime(2020, 2, 1, 9, tzinfo=dt.timezone.utc)
 
@@ -54,7 +54,8 @@ def test_header_matching_dates_and_blanks(spark):
         dt.date(2019, 12, 1), 7, 4, 1, None)
     assert b2["spend"] is None and b2["loaded_at"].replace(tzinfo=None) == T0.replace(tzinfo=None)
     bad = sorted((r["file_name"], r["row_number"], r["reason"]) for r in workbook_quarantine(df).collect())
-    assert bad == [("a.xlsx", 5, "bad_key"), ("b.xlsx", 3, "bad_units"), ("b.xlsx", 4, "bad_flag"),
+    # A cell of spaces is not blank, so row 7 of a.xlsx is a row that cannot be read.
+    assert bad == [("a.xlsx", 5, "bad_key"), ("a.xlsx", 7, "bad_key"), ("b.xlsx", 3, "bad_units"), ("b.xlsx", 4, "bad_flag"),
                    ("b.xlsx", 5, "bad_key")]
 
 
@@ -65,4 +66,24 @@ def test_rows_without_a_header_row_are_quarantined(spark):
         "file_name string, sheet_name string, row_number int, cells array<string>",
     ).selectExpr("*", "timestamp'2020-01-01' AS received_at")
     found = workbook_quarantine(rows).collect()
-    assert {tuple(r) for r in found} == {("a.xlsx", 2, "bad_key")}
+    assert {tuple(r) for r in found} == {("a.xlsx", 2, "bad_key"), ("a.xlsx", 3, "bad_key")}
+
+
+def test_totals_are_reconciled_whatever_the_layout(spark):
+    """Made-up deliveries: two total lines, a number in a far column, no usable header, a total that cannot be read."""
+    good = ["88", "", "4", "43800", "7", "0", "1", "0"]
+    files = {
+        "match.xlsx": [["t"], HEADER_B, good, good, [" total ", None, "", "", "8"]],
+        "short.xlsx": [["t"], HEADER_B, ["TOTAL", "1"], good, ["x", "", "5", "43800", "7", "0", "1", "0"], ["TOTAL", "+9"]],
+        "headless.xlsx": [["t"], ["?"], ["TOTAL", "3"]],
+        "unread.xlsx": [["t"], HEADER_B, good, ["TOTAL", "4.0", "4"]],
+        "title.xlsx": [["t"]],
+    }
+    got = {r["file_name"]: tuple(r)[1:] for r in reconcile_totals(sheet(spark, files)).collect()}
+    assert got == {
+        "match.xlsx": (2, 8, 0, 0, 8, 0, "match"),
+        "short.xlsx": (1, 4, 1, 5, 9, -5, "mismatch"),
+        "headless.xlsx": (0, 0, 0, 0, 3, -3, "mismatch"),
+        "unread.xlsx": (1, 4, 0, 0, None, None, "no_total"),
+        "title.xlsx": (0, 0, 0, 0, None, None, "no_total"),
+    }
