@@ -61,6 +61,32 @@ def add_qc_ratios(df: DataFrame) -> DataFrame:
     )
 
 
+def last_rows(current: DataFrame) -> DataFrame:
+    """One row per series: its last week and regular price, and the lag columns that a new row after it would have.
+
+    Only the last four rows of a series matter. Each task keeps its own last four before rows move.
+    """
+    back = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("week_end_date")))
+    rows = current.withColumn("discount_pct", C.discount_pct("price", "base_price")).withColumn("back", back)
+    values = F.struct("week_end_date", "units", "price", "base_price", "discount_pct", "visits", "hhs")
+    last = rows.where("back <= 4").groupBy(*SERIES).agg(
+        F.max(F.when(F.col("back") == 1, values)).alias("last"),
+        F.max(F.when(F.col("back") == 4, F.col("units"))).alias("units_lag_4"),
+        F.avg("units").alias("units_roll_4"),
+    )
+    lags = {
+        "units_lag_1": F.col("last.units"),
+        "units_lag_4": F.col("units_lag_4"),
+        "units_roll_4": F.col("units_roll_4"),
+        "price_lag_1": F.col("last.price"),
+        "discount_lag_1": F.col("last.discount_pct"),
+        "visits_lag_1": F.col("last.visits"),
+        "hhs_lag_1": F.col("last.hhs"),
+    }
+    return last.select(*SERIES, F.col("last.week_end_date").alias("last_week"), F.col("last.base_price").alias("base_price"),
+                       *[F.coalesce(lags[c].cast("double"), F.lit(0.0)).alias(c) for c in LAG_COLUMNS])
+
+
 def series_gaps(current: DataFrame) -> DataFrame:
     """Per series: span, row count, missing weeks inside the span and the longest run of them."""
     w = series_window()

@@ -10,9 +10,12 @@ saved and loaded together:
    ascending order (numeric categories by number), unseen values mapped to the
    extra last index;
 3. the numerics in at most 64 quantile bins each;
-4. an assembler putting the category indexes first, then the 17 numerics, 26
+4. steps 1 and 3 once more for the inputs that a price or promotion sets, so
+   that everything before can be done once per context, however many actions
+   are then tried for it (``encode_contexts``);
+5. an assembler putting the category indexes first, then the 17 numerics, 26
    inputs whatever the number of stores;
-5. a squared-error gradient-boosted tree regressor on ``log1p(units)``, which
+6. a squared-error gradient-boosted tree regressor on ``log1p(units)``, which
    splits categories as sets of values.
 
 ``feature_pipeline`` lays the same inputs out as one-hot vectors, with unseen
@@ -25,18 +28,24 @@ partitions per level, so training scales with the cluster. Predictions are
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, QuantileDiscretizer, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import log_target, to_units
 from shelfcast.schemas import CATEGORICAL_INPUTS, NUMERIC_CATEGORIES, NUMERIC_INPUTS
 
+# Numeric inputs that an action sets; the others belong to its context.
+ACTION_INPUTS = ("price", "discount_pct", "is_promo", "promo_feature", "promo_display", "promo_tpr_only")
+CONTEXT_INPUTS = tuple(c for c in NUMERIC_INPUTS if c not in ACTION_INPUTS)
+# Stages of the model that read nothing an action sets: inputs, category indexes and bins of the context.
+CONTEXT_STAGES = len(CATEGORICAL_INPUTS) + 2
 # Text standing for a NULL category; a NUL character never occurs in sheet text.
 NULL_CATEGORY = "\u0000"
 # Replacement for a missing numeric input, below every valid price and discount.
@@ -90,17 +99,9 @@ def _bin(c: str) -> str:
     return f"{c}__bin"
 
 
-def category_slots(history: DataFrame, columns: Sequence[str] = CATEGORICAL_INPUTS) -> DataFrame:
-    """One-hot slot of every category value seen in history.
-
-    One row per column and distinct value (``value`` as plain text, NULL for
-    NULL): ``slot`` is the 0-based position among the column's values sorted
-    ascending (numeric categories by number, text by code point), NULL last;
-    ``slots`` is the column's number of values. All columns are collected in
-    one pass: the rows are exploded into (column, value) pairs and reduced by a
-    partial aggregate before the shuffle.
-    """
-    pairs = F.array(
+def _category_values(columns: Sequence[str]) -> Column:
+    """All categories of a row as an array of (column_name, value, _num)."""
+    return F.array(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
@@ -111,7 +112,38 @@ def category_slots(history: DataFrame, columns: Sequence[str] = CATEGORICAL_INPU
             for c in columns
         ]
     )
-    distinct = history.select(F.inline(pairs)).groupBy("column_name", "value", "_num").agg(F.lit(1).alias("_one"))
+
+
+# The model's 26 inputs as the encoding stages leave them.
+ENCODED_INPUTS = (*map(_idx, CATEGORICAL_INPUTS), *map(_bin, NUMERIC_INPUTS))
+
+
+def category_slots(history: DataFrame, columns: Sequence[str] = CATEGORICAL_INPUTS) -> DataFrame:
+    """One-hot slot of every category value seen in history.
+
+    One row per column and distinct value (``value`` as plain text, NULL for
+    NULL): ``slot`` is the 0-based position among the column's values sorted
+    ascending (numeric categories by number, text by code point), NULL last;
+    ``slots`` is the column's number of values. All columns are collected in
+    one pass: the rows are exploded into (column, value) pairs and reduced by a
+    partial aggregate before the shuffle.
+    """
+    pairs = history.select(F.inline(_category_values(columns)))
+    return _slots(pairs.groupBy("column_name", "value", "_num").agg(F.lit(1).alias("_one")))
+
+
+def category_first_weeks(frame: DataFrame, columns: Sequence[str] = CATEGORICAL_INPUTS) -> DataFrame:
+    """Every category value with the first week that holds it, so that one pass serves histories of any length."""
+    pairs = frame.select("week_end_date", F.inline(_category_values(columns)))
+    return pairs.groupBy("column_name", "value", "_num").agg(F.min("week_end_date").alias("first_week"))
+
+
+def category_slots_until(first_weeks: DataFrame, last_week: dt.date) -> DataFrame:
+    """``category_slots`` of the history up to ``last_week``."""
+    return _slots(first_weeks.where(F.col("first_week") <= F.lit(last_week)))
+
+
+def _slots(distinct: DataFrame) -> DataFrame:
     order = Window.partitionBy("column_name").orderBy(F.col("value").isNull(), F.col("_num"), F.col("value"))
     return distinct.select(
         "column_name",
@@ -164,11 +196,15 @@ def assembler(numeric: Sequence[str] = NUMERIC_INPUTS, categorical: Sequence[str
 
 
 def tree_input_stages(labels: dict[str, list[str]], bins: int) -> list:
-    """Category indexes and binned numerics in one vector."""
-    binned = QuantileDiscretizer(inputCols=[_num(c) for c in NUMERIC_INPUTS], outputCols=[_bin(c) for c in NUMERIC_INPUTS],
-                                 numBuckets=bins, relativeError=0.1 / bins)
-    inputs = [_idx(c) for c in CATEGORICAL_INPUTS] + [_bin(c) for c in NUMERIC_INPUTS]
-    return [*indexer_stages(labels), binned, VectorAssembler(inputCols=inputs, outputCol="features")]
+    """Category indexes and binned numerics in one vector, those of the context first."""
+
+    def binned(columns: Sequence[str]) -> QuantileDiscretizer:
+        return QuantileDiscretizer(inputCols=[_num(c) for c in columns], outputCols=[_bin(c) for c in columns],
+                                   numBuckets=bins, relativeError=0.1 / bins)
+
+    of_context = [input_stage(CONTEXT_INPUTS), *indexer_stages(labels), binned(CONTEXT_INPUTS)]
+    of_action = [input_stage(ACTION_INPUTS, ()), binned(ACTION_INPUTS)]
+    return [*of_context, *of_action, VectorAssembler(inputCols=list(ENCODED_INPUTS), outputCol="features")]
 
 
 def regressor(params: DemandModelParams, labels: dict[str, list[str]]) -> GBTRegressor:
@@ -203,7 +239,7 @@ def train_demand_model(history: DataFrame, params: DemandModelParams = DemandMod
     if labels is None:
         labels = category_labels(category_slots(history))
     train = history.withColumn("label", log_target("units"))
-    pipeline = Pipeline(stages=[input_stage(), *tree_input_stages(labels, params.max_bins), regressor(params, labels)])
+    pipeline = Pipeline(stages=[*tree_input_stages(labels, params.max_bins), regressor(params, labels)])
     return pipeline.fit(train)
 
 
@@ -213,11 +249,18 @@ def predict_units(model: PipelineModel, df: DataFrame, keep: Sequence[str] | Non
     return model.transform(df).select(*cols, to_units("log_units_pred").alias("units_pred"))
 
 
+def encode_contexts(model: PipelineModel, contexts: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Columns ``keep`` of the contexts with their encoded inputs, ready for any number of actions each."""
+    encoded = PipelineModel(model.stages[:CONTEXT_STAGES]).transform(contexts)
+    return encoded.select(*keep, *[c for c in ENCODED_INPUTS if c in encoded.columns])
+
+
 def model_scorer(model: PipelineModel):
-    """A candidate scorer backed by the demand model (price, discount and flags as set by the candidate)."""
+    """A scorer of candidates from encoded contexts (price, discount and flags as set by the candidate)."""
+    of_action = PipelineModel(model.stages[CONTEXT_STAGES:])
 
     def score(cands: DataFrame) -> DataFrame:
-        return predict_units(model, cands)
+        return predict_units(of_action, cands, keep=[c for c in cands.columns if c not in ENCODED_INPUTS])
 
     return score
 

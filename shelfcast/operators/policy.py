@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import any_promo, raw_discount
-from shelfcast.schemas import KEY, PROMO_FLAGS
+from shelfcast.schemas import KEY, POLICIES, PROMO_FLAGS
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -243,17 +243,16 @@ WINNER_FIELDS = (
 )
 
 
-def _ranked(score: str, fields: Sequence[str]) -> Column:
+def _ranked(score: str, fields: Sequence[str], where: Column | None = None) -> Column:
     # max() of this struct: highest score first (NULL is lowest), then the
     # smaller mult_rank, then the smaller combo_rank.
-    return F.max(
-        F.struct(
-            F.col(score).alias("_score"),
-            (-F.col("mult_rank")).alias("_m"),
-            (-F.col("combo_rank")).alias("_c"),
-            *[F.col(f) for f in fields],
-        )
+    candidate = F.struct(
+        F.col(score).alias("_score"),
+        (-F.col("mult_rank")).alias("_m"),
+        (-F.col("combo_rank")).alias("_c"),
+        *[F.col(f) for f in fields],
     )
+    return F.max(candidate if where is None else F.when(where, candidate))
 
 
 def best_actions_wide(scored: DataFrame, key: Sequence[str] = KEY, carry: Sequence[str] = (),
@@ -277,19 +276,19 @@ def best_action(scored: DataFrame, score: str, key: Sequence[str] = KEY,
                       F.col("_w._score").alias(score))
 
 
-def recommendations_from_wide(wide: DataFrame, key: Sequence[str] = KEY, extra_key: Sequence[str] = ()) -> DataFrame:
-    """Explode the two winners into one row per policy in the output layout."""
+def recommendations_from_wide(wide: DataFrame, key: Sequence[str] = KEY, extra_key: Sequence[str] = (),
+                              carry: Sequence[str] = ("seg", "state")) -> DataFrame:
+    """Explode the two winners into one row per policy in the output layout, ``carry`` columns behind the key."""
     policies = F.array(
         F.struct(F.lit("revenue_only").alias("policy"), F.col("revenue_only").alias("w")),
         F.struct(F.lit("penalised").alias("policy"), F.col("penalised").alias("w")),
     )
-    rows = wide.select(*extra_key, *key, "seg", "state", F.inline(policies))
+    rows = wide.select(*extra_key, *key, *carry, F.inline(policies))
     return rows.select(
         *extra_key,
         "policy",
         *key,
-        "seg",
-        "state",
+        *carry,
         F.col("w.price").alias("price_rec"),
         F.col("w.discount_pct").alias("discount_rec"),
         F.col("w.price_mult").alias("price_mult"),
@@ -330,6 +329,61 @@ def revenue_gap(wide: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     )
 
 
+def promo_slots(scored: DataFrame) -> DataFrame:
+    """Per context, what the best promotion is predicted to add to the best plain price, ranked within store and week.
+
+    ``scored`` holds candidates with ``revenue_pred``; missing revenues are ignored. The price multiplier and flags are
+    those of the best promoted candidate, ties to the earlier multiplier, then the earlier combination. Ranks run
+    1, 2, 3 ... by falling gain, missing gains last, ties by upc.
+    """
+    known, on = F.col("revenue_pred").isNotNull(), F.col("is_promo") == 1
+    best = scored.groupBy(*KEY).agg(
+        _ranked("revenue_pred", ("price_mult", *PROMO_FLAGS), known & on).alias("promo"),
+        F.max(F.when(~on, F.col("revenue_pred"))).alias("plain_revenue"),
+    )
+    gain = best.withColumn("promo_gain", F.col("promo._score") - F.col("plain_revenue"))
+    order = Window.partitionBy("week_end_date", "store_num").orderBy(F.desc_nulls_last("promo_gain"), "upc")
+    return gain.select(
+        *KEY, F.row_number().over(order).alias("slot_rank"), "promo_gain", F.col("promo._score").alias("promo_revenue"),
+        "plain_revenue", *[F.col(f"promo.{c}").alias(c) for c in ("price_mult", *PROMO_FLAGS)],
+    )
+
+
+def gain_over_actual(scored: DataFrame) -> DataFrame:
+    """Per policy and category, predicted revenue of the policy's choices next to that of what stores really did.
+
+    ``scored`` holds the candidates of every context and, marked ``observed``, its own price and flags, all scored by
+    one model. Compared are contexts with a price, a positive regular price and a candidate; the others are only
+    counted as ``skipped``. Sums over nothing are 0 and rates null.
+    """
+    observed, fields = F.col("observed"), ("revenue_pred", "is_promo")
+    contexts = scored.groupBy(*KEY).agg(
+        F.max(F.when(observed, F.struct("category", "units", "price", "base_price", "is_promo", "revenue_pred"))).alias("actual"),
+        _ranked("revenue_pred", fields, ~observed).alias("revenue_only"),
+        _ranked("score_penalised", fields, ~observed).alias("penalised"),
+    )
+    choices = F.array(*[F.struct(F.lit(p).alias("policy"), F.col(p).alias("choice")) for p in POLICIES])
+    compared = F.col("actual.price").isNotNull() & (F.col("actual.base_price") > 0) & F.col("choice").isNotNull()
+    compared = F.coalesce(compared, F.lit(False))
+
+    def total(value: str | Column) -> Column:
+        return F.coalesce(F.sum(F.when(compared, value if isinstance(value, Column) else F.col(value))), F.lit(0.0))
+
+    def rate(flag: str) -> Column:
+        return F.avg(F.when(compared, F.col(flag).cast("double")))
+
+    rows = contexts.select("actual", F.inline(choices)).groupBy("policy", F.col("actual.category").alias("category")).agg(
+        F.count_if(compared).alias("contexts"), F.count_if(~compared).alias("skipped"),
+        total(F.col("actual.units") * F.col("actual.price")).alias("actual_revenue"),
+        rate("actual.is_promo").alias("actual_promo_rate"),
+        total("actual.revenue_pred").alias("pred_revenue_actual"),
+        total("choice.revenue_pred").alias("pred_revenue_policy"),
+        rate("choice.is_promo").alias("policy_promo_rate"),
+    )
+    divisor = F.col("pred_revenue_actual")
+    return rows.withColumn("gain", F.when(divisor != 0, F.col("pred_revenue_policy") / divisor - 1))
+
+
 # ---------------------------------------------------------------- many settings at once
 
 def sweep_array(configs: Sequence[PolicyConfig], combos_by_cap: dict[int, list]) -> Column:

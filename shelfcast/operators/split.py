@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -60,6 +61,36 @@ def cut_day_of(weeks: DataFrame, q: float = 0.8) -> float | None:
     return None if row is None or row["cut"] is None else float(row["cut"])
 
 
+@dataclass(frozen=True)
+class Fold:
+    """A cut with the rows up to it and those after it, up to the next cut."""
+
+    percent: int
+    last_history_week: dt.date
+    history_rows: int
+    history: DataFrame
+    test: DataFrame
+
+
+def growing_histories(frame: DataFrame, shares: Sequence[float], date_col: str = "week_end_date") -> list[Fold]:
+    """A fold for each row quantile of the week, all found in one pass; without test rows there is no fold.
+
+    Each fold is tested on the rows up to the next cut, the last one on all that remain.
+    """
+    weeks = materialize(weekly_counts(frame, date_col), "weekly-counts")
+    days = weeks.agg(F.percentile(F.col("x"), F.array(*map(F.lit, shares)), F.col("rows")).alias("cuts")).first()["cuts"]
+    counts = [(r[date_col], r["rows"]) for r in weeks.orderBy(date_col).collect()]  # one row per week
+    cuts = [TimeCut(day) for day in days or []]
+    folds = []
+    for share, cut, end in zip(shares, cuts, [*cuts[1:], None]):
+        last, until = cut.last_history_date, None if end is None else end.last_history_date
+        if any(w > last and (until is None or w <= until) for w, _ in counts):
+            test = cut.holdout(frame, date_col)
+            folds.append(Fold(round(100 * share), max(w for w, _ in counts if w <= last), sum(n for w, n in counts if w <= last),
+                              cut.history(frame, date_col), test if end is None else end.history(test, date_col)))
+    return folds
+
+
 def time_cutoff(frame: DataFrame, q: float = 0.8, date_col: str = "week_end_date") -> TimeCut:
     """Compute the time cut of a frame (one small aggregate job)."""
     return TimeCut(cut_day_of(weekly_counts(frame, date_col), q))

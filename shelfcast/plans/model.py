@@ -7,7 +7,9 @@ rewritten files lead to a new fit.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,9 @@ from pyspark.sql import functions as F
 from shelfcast.operators import model as mdl
 from shelfcast.operators import policy as pol
 from shelfcast.operators import split
+from shelfcast.operators.dimensions import join_products, join_stores
+from shelfcast.operators.features import add_calendar, last_rows
+from shelfcast.operators.frame import PRODUCT_ATTRIBUTES, STORE_ATTRIBUTES
 from shelfcast.operators.metrics import error_aggregates, evaluate_forecast
 from shelfcast.operators.metrics import metrics_long as long_metrics
 from shelfcast.plans import inputs
@@ -23,9 +28,11 @@ from shelfcast.plans.recommend import RunInputs, run_inputs, write_recommendatio
 from shelfcast.plans.reports import METRICS_REPORT_SCHEMA
 from shelfcast.plans.sql import CUT_CTE, with_ctes
 from shelfcast.schemas import CATEGORICAL_INPUTS, KEY, NUMERIC_INPUTS
-from shelfcast.session import scratch_path
+from shelfcast.session import materialize, scratch_path
 from shelfcast.sources.tables import read_report, read_table, write_report
 
+BACKTEST_SCHEMA = ("cut_pct int, cut_week date, train_rows bigint, test_rows bigint, mae double, smape double, "
+                   "naive_mae double, naive_smape double")
 # Columns a model job carries: key, the 26 model inputs and the target.
 MODEL_INPUTS = (*KEY, *NUMERIC_INPUTS, *[c for c in CATEGORICAL_INPUTS if c not in KEY], "units")
 
@@ -145,33 +152,106 @@ def metrics_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return long_metrics(report)
 
 
-def _model_candidates(fit: FittedRun) -> DataFrame:
-    run = fit.run
-    ctx = run.holdout.select(*MODEL_INPUTS)
-    ctx = ctx.withColumns({"seg": F.col("seg_value_name"), "state": F.col("address_state_prov_code")})
-    return pol.candidate_actions(ctx, run.config, run.combos())
+def scored_candidates(fit: FittedRun, model: PipelineModel, contexts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Every candidate action of the contexts, scored once. What does not depend on the action is encoded once per context."""
+    named = contexts.withColumns({"seg": F.col("seg_value_name"), "state": F.col("address_state_prov_code")})
+    keep = dict.fromkeys((*KEY, "seg", "state", "base_price", *carry))
+    candidates = pol.candidate_actions(mdl.encode_contexts(model, named, list(keep)), fit.run.config, fit.run.combos())
+    return pol.score_candidates(candidates, mdl.model_scorer(model), fit.run.config)
 
 
 def score_candidates_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every candidate action scored with the trained demand model."""
     fit = fitted_run(spark, tables_dir)
-    scored = pol.score_candidates(_model_candidates(fit), mdl.model_scorer(fit.model), fit.run.config)
+    scored = scored_candidates(fit, fit.model, fit.run.holdout.select(*MODEL_INPUTS))
     return scored.select(*KEY, "mult_rank", "combo_rank", "units_pred", "revenue_pred", "score_penalised")
 
 
-def recommend_with_model(fit: FittedRun, model: PipelineModel) -> DataFrame:
-    """Model-scored best actions under both policies; each candidate is scored once."""
-    scored = pol.score_candidates(_model_candidates(fit), mdl.model_scorer(model), fit.run.config)
-    wide = pol.best_actions_wide(scored, carry=("seg", "state"))
-    return pol.recommendations_from_wide(wide)
+def recommend_with_model(fit: FittedRun, model: PipelineModel, contexts: DataFrame | None = None,
+                         carry: Sequence[str] = ("seg", "state")) -> DataFrame:
+    """Model-scored best actions under both policies, for the holdout rows or other contexts; each candidate is scored once."""
+    contexts = fit.run.holdout.select(*MODEL_INPUTS) if contexts is None else contexts
+    wide = pol.best_actions_wide(scored_candidates(fit, model, contexts, carry), carry=carry)
+    return pol.recommendations_from_wide(wide, carry=carry)
+
+
+def saved_model(spark: SparkSession, fit: FittedRun) -> PipelineModel:
+    """The fitted model, saved to a new folder under the checkpoint folder and loaded from there."""
+    path = scratch_path(spark, "demand-model")
+    fit.model.write().save(path)
+    return load_model(spark, path)
 
 
 def recommend_actions(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
     """Best price and promotion per holdout row under both policies, scored by the saved demand model and written as a report."""
     fit = fitted_run(spark, tables_dir)
-    path = scratch_path(spark, "demand-model")
-    fit.model.write().save(path)
-    return write_recommendations(recommend_with_model(fit, load_model(spark, path)), report_path)
+    return write_recommendations(recommend_with_model(fit, saved_model(spark, fit)), report_path)
+
+
+def next_week_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A row for every series in the week after the last one of all sales, with the inputs that are known before it.
+
+    Series that ended earlier are included; their last rows then lie further back (``last_week``).
+    """
+    sales = inputs.current_rows(spark, tables_dir, columns=("units", "visits", "hhs", "price", "base_price"))
+    series = materialize(last_rows(sales), "last-rows")
+    last = series.agg(F.max("last_week")).first()[0]
+    rows = series.withColumn("week_end_date", F.date_add(F.lit(last).cast("date"), 7))
+    stores = inputs.clean_stores(spark, tables_dir).select(*STORE_ATTRIBUTES)
+    products = inputs.products(spark, tables_dir).select(*PRODUCT_ATTRIBUTES)
+    return add_calendar(join_products(join_stores(rows, stores), products))
+
+
+def recommend_next_week(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """Next week's price and promotion for every store and product under both policies, by the saved demand model.
+
+    The recommendations are written as a report with a header and read back.
+    """
+    fit = fitted_run(spark, tables_dir)
+    carry = ("last_week", "seg", "state", "base_price", "units_roll_4")
+    recs = recommend_with_model(fit, saved_model(spark, fit), next_week_contexts(spark, tables_dir), carry)
+    return write_recommendations(recs, report_path, recs.columns)
+
+
+def rank_promo_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's products per holdout week, ranked by the revenue that a promotion is predicted to add."""
+    fit = fitted_run(spark, tables_dir)
+    return pol.promo_slots(scored_candidates(fit, fit.model, fit.run.holdout.select(*MODEL_INPUTS)))
+
+
+def policy_gain_over_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether following a policy would pay: its predicted revenue against that of the prices and promotions really run.
+
+    The observed action of each holdout row goes through the model in one pass with the row's candidates.
+    """
+    fit = fitted_run(spark, tables_dir)
+    facts, config = ("category", "units"), fit.run.config
+    contexts = mdl.encode_contexts(fit.model, fit.run.holdout.select(*MODEL_INPUTS), [*KEY, "base_price", *facts, *mdl.ACTION_INPUTS])
+    observed = contexts.withColumns({"observed": F.lit(True), "mult_rank": F.lit(0), "combo_rank": F.lit(0)})
+    tried = pol.candidate_actions(contexts, config, fit.run.combos()).withColumn("observed", F.lit(False))
+    both = tried.select(*observed.columns).unionByName(observed)
+    return pol.gain_over_actual(pol.score_candidates(both, mdl.model_scorer(fit.model), config))
+
+
+def backtest_demand_model(spark: SparkSession, tables_dir: str, shares: Sequence[float] = (0.5, 0.6, 0.7, 0.8),
+                          params: mdl.DemandModelParams = mdl.DemandModelParams()) -> DataFrame:
+    """Error of new fits at several past cuts, each on the weeks up to the next cut, next to the naive forecast's.
+
+    The cuts and the categories known at each of them come from one pass over the frame each.
+    """
+    frame = inputs.materialized_frame(spark, tables_dir, columns=MODEL_INPUTS)
+    first_weeks = materialize(mdl.category_first_weeks(frame), "category-weeks")
+    tested = []
+    for fold in split.growing_histories(frame, shares):
+        labels = mdl.category_labels(mdl.category_slots_until(first_weeks, fold.last_history_week))
+        model = mdl.train_demand_model(fold.history, params, labels)
+        tested.append(mdl.predict_units(model, fold.test, ("units", "units_roll_4")).select(
+            F.lit(fold.percent).alias("cut_pct"), F.lit(fold.last_history_week).alias("cut_week"),
+            F.lit(fold.history_rows).cast("bigint").alias("train_rows"), "*"))
+    if not tested:
+        return spark.createDataFrame([], BACKTEST_SCHEMA)
+    return reduce(DataFrame.unionByName, tested).groupBy("cut_pct", "cut_week", "train_rows").agg(
+        F.count("*").alias("test_rows"), *error_aggregates("units", "units_pred"), *error_aggregates("units", "units_roll_4", "naive_"))
 
 
 # Reference SQL (DuckDB) stating what a query returns, over the raw tables.

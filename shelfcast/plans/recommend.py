@@ -8,6 +8,7 @@ winner selection as one lazy DataFrame over the holdout rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,13 +121,13 @@ def recommend_formula(run: RunInputs, contexts: DataFrame | None = None) -> Data
     return pol.recommend(ctx, run.config, run.combos())
 
 
-def write_recommendations(recs: DataFrame, path: str | None = None) -> DataFrame:
+def write_recommendations(recs: DataFrame, path: str | None = None, columns: Sequence[str] = RECOMMENDATION_COLUMNS) -> DataFrame:
     """Write recommendations as a CSV report with a header, and read them back.
 
     Without ``path`` the report gets a new folder under the checkpoint folder.
     """
     path = path or scratch_path(recs.sparkSession, "recommendations")
-    recs = recs.select(*RECOMMENDATION_COLUMNS)
+    recs = recs.select(*columns)
     write_report(recs, path)
     return read_report(recs.sparkSession, path, recs.schema)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import model as mdl
 from shelfcast.plans import frame as frame_jobs
 from shelfcast.plans import model as model_jobs
-from shelfcast.schemas import CATEGORICAL_INPUTS, NUMERIC_INPUTS
+from shelfcast.schemas import CATEGORICAL_INPUTS, KEY, NUMERIC_INPUTS, POLICIES
 
 
 def tiny_history(spark, values):
@@ -96,3 +96,73 @@ def test_training_saves_the_model_and_writes_its_metrics(spark, sf0001, scratch)
     assert float(written["mae"]) == pytest.approx(metrics["mae"]) and int(written["test_rows"]) == metrics["test_rows"]
     again = mdl.predict_units(model_jobs.load_model(spark, f"{scratch}/model"), model_jobs.fitted_run(spark, sf0001, quick).run.holdout)
     assert again.where("units_pred >= 0").count() == metrics["test_rows"]
+
+
+def test_categories_are_encoded_before_candidates_are_expanded(spark, fit):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    scored = model_jobs.scored_candidates(fit, fit.model, fit.run.holdout.select(*model_jobs.MODEL_INPUTS))
+    plan = scored._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    grids = [k for k, line in enumerate(plan) if "Generate" in line]
+    # Lines further down run earlier: nine indexers before the grids, then only the vector and the trees.
+    assert sum("UDF(" in line for line in plan[grids[-1]:]) == len(CATEGORICAL_INPUTS)
+    assert sum("UDF(" in line for line in plan[:grids[0]]) == 2
+
+
+def test_next_week_for_every_series(spark, sf001, fit):
+    recs = model_jobs.recommend_next_week(spark, sf001).collect()
+    series = fit.run.frame.groupBy("store_num", "upc").agg(F.max("week_end_date").alias("last")).collect()
+    last = {(r["store_num"], r["upc"]): r["last"] for r in series}
+    by_series = {}
+    for r in recs:
+        assert r["last_week"] == last[r["store_num"], r["upc"]] and (r["week_end_date"] - max(last.values())).days == 7
+        if r["base_price"] is not None:
+            assert r["price_rec"] == pytest.approx(r["base_price"] * r["price_mult"])
+            assert r["revenue_pred"] == pytest.approx(r["units_pred"] * r["price_rec"])
+        by_series.setdefault((r["store_num"], r["upc"]), {})[r["policy"]] = r
+    assert set(by_series) == set(last) and len(recs) == 2 * len(last)
+    for pair in by_series.values():
+        if pair["penalised"]["revenue_pred"] is not None:
+            assert pair["revenue_only"]["revenue_pred"] >= pair["penalised"]["revenue_pred"]
+            assert pair["penalised"]["score_penalised"] >= pair["revenue_only"]["score_penalised"]
+
+
+def test_slots_rank_every_holdout_row(spark, sf001, fit):
+    ranks = {}
+    for r in model_jobs.rank_promo_slots(spark, sf001).collect():
+        ranks.setdefault((r["week_end_date"], r["store_num"]), []).append((r["slot_rank"], r["promo_gain"]))
+    assert sum(map(len, ranks.values())) == fit.run.holdout.count()
+    for slots in ranks.values():
+        slots.sort(key=lambda s: s[0])
+        assert [rank for rank, _ in slots] == list(range(1, len(slots) + 1))
+        gains = [g for _, g in slots if g is not None]
+        assert gains == sorted(gains, reverse=True)
+
+
+def test_policy_gains_add_up_to_the_parts_they_compare(spark, sf001, fit):
+    rows = model_jobs.policy_gain_over_actual(spark, sf001).collect()
+    recs = {(r["policy"], *[r[c] for c in KEY]): r for r in model_jobs.recommend_actions(spark, sf001).collect()}
+    expected = {}
+    for r in model_jobs.holdout_predictions(fit).collect():
+        for policy in POLICIES:
+            rec = recs.get((policy, *[r[c] for c in KEY]))
+            sums = expected.setdefault((policy, r["category"]), [0, 0, 0.0, 0.0, 0.0])
+            if rec is None or r["price"] is None or not (r["base_price"] or 0) > 0:
+                sums[1] += 1
+                continue
+            for k, x in ((0, 1), (2, r["units"] * r["price"]), (3, r["units_pred"] * r["price"]), (4, rec["revenue_pred"])):
+                sums[k] += x
+    got = {(r["policy"], r["category"]): [r[c] for c in ("contexts", "skipped", "actual_revenue", "pred_revenue_actual", "pred_revenue_policy")] for r in rows}
+    assert got == {k: pytest.approx(v) for k, v in expected.items()}
+    assert all(got["revenue_only", c][4] >= got["penalised", c][4] for _, c in got)
+
+
+def test_backtest_ends_with_the_usual_holdout(spark, sf0001):
+    quick = mdl.DemandModelParams(max_iter=1, max_depth=2)
+    rows = sorted(model_jobs.backtest_demand_model(spark, sf0001, params=quick).collect())
+    naive = frame_jobs.naive_forecast_error(spark, sf0001).first()
+    assert [r["cut_pct"] for r in rows] == [50, 60, 70, 80]
+    assert (rows[3]["test_rows"], rows[3]["naive_mae"], rows[3]["naive_smape"]) == (
+        naive["test_rows"], pytest.approx(naive["mae"]), pytest.approx(naive["smape"]))
+    assert all(a["train_rows"] + a["test_rows"] == b["train_rows"] for a, b in zip(rows, rows[1:]))
+    assert all(math.isfinite(r["mae"]) and math.isfinite(r["smape"]) for r in rows)
