@@ -8,7 +8,6 @@ bytes of costs that depend only on the deepest known context. The language with
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +29,6 @@ FOREIGN_BITS = 6.0
 UNKNOWN = "und"
 _PAD = b"\n" * ORDER
 _PIECE = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -150,7 +148,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             found = []
             for text in batch.column("text"):
                 text = text.as_py()
-                if not text or not m.languages or not _LETTER.search(text):
+                if not text or not m.languages or not any(map(str.isalpha, text)):
                     found.append((UNKNOWN, 0.0, None))
                     continue
                 bits, n = m.code_lengths(text)

@@ -57,7 +57,8 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(".,")
-        if letters != word and letters.isalpha():
+        # A capital whose small form brings a mark along, as İ, is not split from the punctuation behind it.
+        if letters != word and letters.isalpha() and letters.lower().isalpha():
             ids = self[letters] + self[word[len(letters):]]
         elif word.isascii() and word.isalpha():
             lower = word.lower()

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,26 @@ from shelfcast.sources.tables import read_table
 #: How the byte-level vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space of this many characters is encoded apart, since the pattern is matched by recursion. The classes are the pattern's.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
+
+def encoded_length(text: str, encoding: tiktoken.Encoding) -> int:
+    """Tokens of a whole text, whatever it holds."""
+    total, at = 0, 0
+    for run in _LONG_SPACE.finditer(text):
+        # The last space before a word belongs to the word.
+        end = run.end() - (run.end() < len(text))
+        total += len(encoding.encode_ordinary(text[at:run.start()])) + len(encoding._encode_single_piece(text[run.start():end]))
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:]))
+
+
+def piece_encoding(ranks_file: bytes) -> tiktoken.Encoding:
+    """The byte-level encoding of a ranks file's content."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
 
 def count_lengths(docs: DataFrame, ranks_file: str) -> DataFrame:
     """Documents by encoded length: n_tokens, documents.
@@ -28,16 +50,13 @@ def count_lengths(docs: DataFrame, ranks_file: str) -> DataFrame:
     repeated rows count as often as they occur. Tasks send one row per length, not per document.
     """
     with open(ranks_file, "rb") as f:
-        lines = f.read().splitlines()
+        ranks = f.read()
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoding = piece_encoding(ranks)
         counts: Counter[int] = Counter()
         for batch in batches:
-            counts.update(len(encoding.encode_ordinary(t.as_py() or "")) for t in batch.column("text"))
+            counts.update(encoded_length(t.as_py() or "", encoding) for t in batch.column("text"))
         yield pa.record_batch([pa.array(x, pa.int64()) for x in (list(counts), list(counts.values()))],
                               names=["n_tokens", "documents"])
 
