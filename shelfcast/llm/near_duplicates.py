@@ -32,6 +32,7 @@ _GRAM_BITS, _SHORT_BITS, _CELL_BITS = 64, 40, 21
 _SPREAD_HEAT, _SPREAD_PARTS = 7, 64
 #: A posting's spot packs how hot the set is on average, its size, and the shingle's place in its order.
 _SIZE_BITS, _AT_BITS = 26, 25
+_ROWS_AT_ONCE = 500
 _MIX = [np.uint64(xxhash.xxh64_intdigest(str(k)) | 1) for k in range(WORDS + 1)]
 
 
@@ -61,18 +62,23 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.frombuffer(data, "<u8")
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches in small parts, since each step holds several copies of what it works on."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
+            yield batch.slice(at, _ROWS_AT_ONCE)
+
+
 def _shingle_sets(docs: DataFrame) -> DataFrame:
     """doc_id, set_id (equal for equal sets, null for an empty one), size and packed shingles."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                some = batch.slice(at, 1000)
-                found = [shingles(t.as_py()) for t in some.column("text")]
-                packed = [_pack(g) for g in found]
-                ids = [xxhash.xxh64_intdigest(p) - (1 << 63) if p else None for p in packed]
-                yield pa.record_batch([some.column("doc_id"), pa.array(ids, pa.int64()), pa.array(map(len, found), pa.int64()),
-                                       pa.array(packed, pa.binary())], names=["doc_id", "set_id", "size", "grams"])
+        for some in _slices(batches):
+            found = [shingles(t.as_py()) for t in some.column("text")]
+            packed = [_pack(g) for g in found]
+            ids = [xxhash.xxh64_intdigest(p) - (1 << 63) if p else None for p in packed]
+            yield pa.record_batch([some.column("doc_id"), pa.array(ids, pa.int64()), pa.array(map(len, found), pa.int64()),
+                                   pa.array(packed, pa.binary())], names=["doc_id", "set_id", "size", "grams"])
 
     return docs.select("doc_id", "text").mapInArrow(
         sets, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, set_id long, size long, grams binary")
@@ -141,9 +147,9 @@ def _partial_overlaps(pairs: DataFrame, sets: DataFrame, fragments: range) -> Da
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted_bits, sent = np.unpackbits(wanted.value.view(np.uint8), bitorder="little"), set()
-        for batch in batches:
+        for some in _slices(batches):
             rows = []
-            for k, grams in zip(batch.column("set_id").to_pylist(), batch.column("grams")):
+            for k, grams in zip(some.column("set_id").to_pylist(), some.column("grams")):
                 if wanted_bits[k % (1 << bits)] and k not in sent:
                     sent.add(k)
                     whole = _unpack(grams.as_py())
@@ -154,11 +160,11 @@ def _partial_overlaps(pairs: DataFrame, sets: DataFrame, fragments: range) -> Da
                                   names=["set_id", "fragment", "grams"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for some in _slices(batches):
             common = [len(np.intersect1d(_unpack(x.as_py()), _unpack(y.as_py()), assume_unique=True))
-                      for x, y in zip(batch.column("left"), batch.column("right"))]
-            sizes = [[len(x.as_py()) // 8 for x in batch.column(c)] for c in ("left", "right")]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *(pa.array(c, pa.int64()) for c in (common, *sizes))],
+                      for x, y in zip(some.column("left"), some.column("right"))]
+            sizes = [[len(x.as_py()) // 8 for x in some.column(c)] for c in ("left", "right")]
+            yield pa.RecordBatch.from_arrays([*some.columns[:2], *(pa.array(c, pa.int64()) for c in (common, *sizes))],
                                              names=["a", "b", "common", "in_a", "in_b"])
 
     cuts = (sets.select("set_id", "grams").mapInArrow(cut, "set_id long, fragment int, grams binary")
@@ -211,19 +217,18 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                some, parts = batch.slice(at, 1000), []
-                for k, grams in zip(some.column("set_id").to_pylist(), some.column("grams")):
-                    if k not in sent:
-                        sent.add(k)
-                        order = _ordered(_unpack(grams.as_py()), hot.value)
-                        first = order[:len(order) - -(-PERCENT * len(order) // 100) + 1]
-                        at = np.flatnonzero(np.r_[True, first[1:] != first[:-1]])
-                        heat = min(4095, int(100 * (order >> np.uint64(_SHORT_BITS)).mean()))
-                        parts.append((first[at].astype(np.int64), np.full(len(at), k), (heat << _SIZE_BITS + _AT_BITS) + (len(order) << _AT_BITS) + at))
-                columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0, np.int64)] * 3
-                yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["gram", "id", "spot"])
+        for some in _slices(batches):
+            parts = []
+            for k, grams in zip(some.column("set_id").to_pylist(), some.column("grams")):
+                if k not in sent:
+                    sent.add(k)
+                    order = _ordered(_unpack(grams.as_py()), hot.value)
+                    first = order[:len(order) - -(-PERCENT * len(order) // 100) + 1]
+                    at = np.flatnonzero(np.r_[True, first[1:] != first[:-1]])
+                    heat = min(4095, int(100 * (order >> np.uint64(_SHORT_BITS)).mean()))
+                    parts.append((first[at].astype(np.int64), np.full(len(at), k), (heat << _SIZE_BITS + _AT_BITS) + (len(order) << _AT_BITS) + at))
+            columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0, np.int64)] * 3
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["gram", "id", "spot"])
 
     # 1. Each set is compared with one that shares one of its rarest shingles: the hottest, which holds most of what the
     #    others have in common and so stands in the middle of a group of edited copies.
