@@ -64,6 +64,26 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, odd, empty, tokenizer_
     assert token_files.write_token_files(empty, scratch_path(spark, "tokens"), file, end_id=1).count() == 0
 
 
+def test_words_of_random_letters_get_the_tokenizer_s_ids(tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(tokenizer_dir, "word_bpe_49k.json"), encoding="utf-8") as f:
+        words, rnd = token_files.WordIds(json := f.read()), random.Random(3)
+    tokenizer = Tokenizer.from_str(json)
+    for _ in range(5000):
+        text = "".join(rnd.choices("abzABZ .,-'\n\tİıßéÉñΣσςǅŉΐ½²٣\u0301\u200b 一\U0001F642ﬁ", k=rnd.randint(1, 8)))
+        assert np.frombuffer(words.encode(text), words.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_long_white_space_is_counted(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as f:
+        encoding = token_lengths.piece_encoding(f.read())
+    for space in (" ", "\n", " \n", "\t \u3000"):
+        for text in (space * 1500, "a." + space * 1500 + "b", space * 1200 + "b  c" + space * 1100, space * 1100 + "\x1cb"):
+            assert token_lengths.encoded_length(text, encoding) == len(encoding.encode_ordinary(text))
+    assert token_lengths.encoded_length("a" + " " * 1_000_000 + "b\n" + "\n" * 2_000_000, encoding) > 2
+
+
 def test_length_table_answers_every_limit(spark, odd, empty, tokenizer_dir):
     counts = spark.createDataFrame([(0, 2), (3, 4), (10, 1)], "n_tokens long, documents long")
     lengths = [0, 0, 3, 3, 3, 3, 10]
@@ -92,6 +112,23 @@ def test_pieces_without_dropout_are_the_model_s_and_all_decode(spark, odd, empty
     assert pieces.encode_pieces(empty, pieces.piece_model(tokenizer_dir)).count() == 0
 
 
+def test_merges_are_skipped_word_by_word(tokenizer_dir):
+    """Many words at once give what an agenda for each word alone gives, and a changed word leaves the others alone."""
+    with open(pieces.piece_model(tokenizer_dir), "rb") as f:
+        model = pieces.Pieces(f.read(), 0.3, seed=5)
+    texts = ["recommendation of considerable importance " * 20, "x" * 3000 + " é一 \U0001F600  two  spaces\n\nlines ", "", "▁ <0x0A>"]
+    for text, found in zip(texts, model.encode_all(texts, [7, 8, 9, 10])):
+        key = int(model._key([7 + texts.index(text)])[0])
+        words = model.words.findall(" " + text) if text else []
+        assert found.tobytes() == b"".join(model._packed(model.merge_long(w, key, k)) for k, w in enumerate(words))
+        assert model.decode(found) == text
+    changed = texts[0].replace("considerable", "remarkable", 1)
+    before, after = (b"|".join(model.bytes[i] for i in model.encode(t, 7)).split(b"| ") for t in (texts[0], changed))
+    assert [k for k, (a, b) in enumerate(zip(before, after)) if a != b] == [2]
+    model.forget()
+    assert not model.known
+
+
 def test_each_occurrence_of_a_word_draws_its_own_dropout(spark, tokenizer_dir):
     file, text = pieces.piece_model(tokenizer_dir), "recommendation " * 200
     docs = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text), (None, text + "x")], "doc_id long, text string")
@@ -189,6 +226,9 @@ def test_language_is_right_on_held_out_documents(spark, sf001, odd, empty):
     model = language.fit_languages(odd)
     assert {r.lang_pred for r in language.identify_languages(odd, model).collect()} == {"und"}
     assert language.identify_languages(empty, model).count() == 0
+    signs = spark.createDataFrame([(1, "½ ² 12 _"), (2, "½ of it")], "doc_id long, text string")
+    model = language.fit_languages(spark.read.parquet(f"{sf001}/documents.parquet"))
+    assert [r.lang_pred == "und" for r in sorted(language.identify_languages(signs, model).collect())] == [True, False]
 
 
 def test_quality_is_right_on_held_out_documents(spark, sf001, odd, empty):
