@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import decontaminate, language, near_duplicates, pieces, quality
@@ -17,39 +17,53 @@ from shelfcast.session import materialize, scratch_path
 from shelfcast.sources.tables import read_table
 
 
+def _apart(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """What the operators read, with all other columns in one, so that they cannot clash; and how to select the documents again."""
+    read = [c for c in docs.columns if c in ("doc_id", "text", "lang")]
+    other = [c for c in docs.columns if c not in read]
+    packed = docs.select(*read, F.struct(F.lit(0).alias(""), *other).alias("other columns"))
+    return packed, [F.col(c) if c in read else F.col("other columns")[c].alias(c) for c in docs.columns]
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a learned language: not those without letters, nor text unlike any language seen."""
-    found = language.identify_languages(docs, language.fit_languages(docs))
+    packed, columns = _apart(docs)
+    found = language.identify_languages(packed, language.fit_languages(docs))
     keeps = (F.col("lang_pred") != language.UNKNOWN) & (F.col("excess_bits") < language.FOREIGN_BITS)
-    return found.where(keeps).select(docs.columns)
+    return found.where(keeps).select(columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that are more likely good than bad."""
     model = quality.fit_quality(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, model).where("score >= 0.5").select(docs.columns)
+    packed, columns = _apart(docs)
+    return quality.score_quality(packed, model).where("score >= 0.5").select(columns)
+
 
+def _with_row_keys(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """Documents as of ``_apart`` with ``row_key``, which no two rows share; doc_id can repeat or be null.
 
-def _with_row_keys(docs: DataFrame) -> DataFrame:
-    """Add ``row_key``, which no two rows share; doc_id can repeat or be null. Written once, so that every job reads the same keys."""
-    return materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    Written once, so that every job reads the same keys.
+    """
+    packed, columns = _apart(docs)
+    return materialize(packed.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents"), columns
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: that with the smallest doc_id, and of several the first."""
-    keyed = _with_row_keys(docs)
+    keyed, columns = _with_row_keys(docs)
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
     linked = near_duplicates.link_documents(keyed.select(order.alias("doc_id"), "text"))
     kept = linked.where("doc_id.row_key = component_id.row_key").select("doc_id.row_key")
-    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
+    return keyed.join(kept, "row_key", "left_semi").select(columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    keyed = _with_row_keys(docs)
+    keyed, columns = _with_row_keys(docs)
     texts = keyed.select(F.col("row_key").alias("doc_id"), "text")
     leaks = decontaminate.find_leaks(texts, decontaminate.benchmark_items(spark, sf_dir)).select(F.col("doc_id").alias("row_key")).distinct()
-    return keyed.join(leaks, "row_key", "left_anti").select(docs.columns)
+    return keyed.join(leaks, "row_key", "left_anti").select(columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
