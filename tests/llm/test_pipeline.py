@@ -30,3 +30,13 @@ def test_rows_without_an_id_or_with_the_same_one_count_apart(spark, sf001):
     docs = spark.createDataFrame([(None, f"{a} {item} {a}"), (None, b), (5, f"{b} {item}"), (5, c)], docs.schema)
     kept = corpus_pipeline.without_benchmark(spark, docs, sf001).collect()
     assert {tuple(r) for r in kept} == {(None, b), (5, c)}
+
+
+def test_columns_that_operators_use_themselves_are_kept(spark, sf001):
+    """Made-up documents with columns named as those that the stages add for their own work."""
+    docs = spark.createDataFrame([(1, "mine", 7, " ".join(f"a{k}" for k in range(60))), (2, None, None, None)],
+                                 "doc_id long, score string, row_key int, text string")
+    for stage in (corpus_pipeline.one_of_each_group, corpus_pipeline.without_benchmark):
+        assert sorted(map(tuple, stage(spark, docs, sf001).collect())) == sorted(map(tuple, docs.collect()))
+        assert stage(spark, docs.limit(0), sf001).count() == 0
+    assert corpus_pipeline.good_quality(spark, docs, sf001).schema == docs.schema
