@@ -13,9 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import decontaminate, language, near_duplicates, pieces, quality
+from shelfcast.operators.joins import checked_join
 from shelfcast.session import materialize, scratch_path
 from shelfcast.sources.tables import read_table
 
+#: Row keys, of eight bytes each, that may be broadcast.
+BROADCAST_KEYS = 2_000_000
+
 
 def _apart(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
     """What the operators read, with all other columns in one, so that they cannot clash; and how to select the documents again."""
@@ -40,6 +44,11 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return quality.score_quality(packed, model).where("score >= 0.5").select(columns)
 
 
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ``row_key`` is not among these. Texts stay where they are while the keys fit a broadcast."""
+    return checked_join(keyed, materialize(dropped, "dropped-documents"), "row_key", "left_anti", max_rows=BROADCAST_KEYS)
+
+
 def _with_row_keys(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
     """Documents as of ``_apart`` with ``row_key``, which no two rows share; doc_id can repeat or be null.
 
@@ -54,16 +63,15 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     keyed, columns = _with_row_keys(docs)
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
     linked = near_duplicates.link_documents(keyed.select(order.alias("doc_id"), "text"))
-    kept = linked.where("doc_id.row_key = component_id.row_key").select("doc_id.row_key")
-    return keyed.join(kept, "row_key", "left_semi").select(columns)
+    return _without(keyed, linked.where("doc_id.row_key != component_id.row_key").select("doc_id.row_key")).select(columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    keyed, columns = _with_row_keys(docs)
-    texts = keyed.select(F.col("row_key").alias("doc_id"), "text")
-    leaks = decontaminate.find_leaks(texts, decontaminate.benchmark_items(spark, sf_dir)).select(F.col("doc_id").alias("row_key")).distinct()
-    return keyed.join(leaks, "row_key", "left_anti").select(columns)
+    """Drop documents that hold a benchmark item. Equal texts hold the same items, so a hash of the text tells them."""
+    packed, columns = _apart(docs)
+    keyed = packed.withColumn("row_key", F.xxhash64("text"))
+    leaks = decontaminate.find_leaks(keyed.select(F.col("row_key").alias("doc_id"), "text"), decontaminate.benchmark_items(spark, sf_dir))
+    return _without(keyed, leaks.select(F.col("doc_id").alias("row_key")).distinct()).select(columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
