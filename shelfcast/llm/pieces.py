@@ -32,8 +32,8 @@ DROPOUT = 0.1
 REMEMBERED_BYTES = 96 << 20
 #: What remembering a word takes beside its letters, about.
 _ENTRY_BYTES = 400
-#: Words of more letters are merged one by one, shorter ones together.
-_LONG = 32
+#: Words of up to so many letters are merged together, longer ones than the last one by one.
+_ALIKE = (7, 10, 14, 20, 32)
 _WORDS_AT_ONCE = 1 << 15
 _SPACE = "▁"
 #: Two pieces, or a rank and a place in a word, make one number; a merged place is gone.
@@ -178,7 +178,9 @@ class Pieces:
             parts = found.get(w)
             if parts is None or not self._fallback.isdisjoint(parts):
                 parts = self.merge_long(w)
-            known[w] = len(w) - len(parts), self._packed(parts)
+                known[w] = len(w) - len(parts), self._packed(parts)
+            else:
+                known[w] = len(w) - len(parts), array(self.dtype.char, parts).tobytes()
             self._taken += _ENTRY_BYTES + 4 * len(w)
         return [known[w] for w in words]
 
@@ -207,16 +209,19 @@ class Pieces:
         word = np.repeat(np.arange(len(words)), merges)
         number = np.arange(len(word)) - np.repeat(np.cumsum(merges) - merges, merges)
         varied = np.unique(word[self._skipped(key[word], place[word], number)])
-        long = np.array([len(words[k]) > _LONG for k in varied.tolist()], bool)
+        long = np.array([len(words[k]) > _ALIKE[-1] for k in varied.tolist()], bool)
         for k in varied[long].tolist():
             ids[k] = self._packed(self.merge_long(words[k], int(key[k]), int(place[k])))
-        varied = varied[~long]
-        if len(varied):
-            parts, many = self.merge([words[k] for k in varied.tolist()], key[varied], place[varied])
+        letters = np.array([len(words[k]) for k in varied.tolist()], np.int64)
+        for above, most in zip((0, *_ALIKE), _ALIKE):
+            alike = varied[(letters > above) & (letters <= most)]
+            if not len(alike):
+                continue
+            parts, many = self.merge([words[k] for k in alike.tolist()], key[alike], place[alike])
             ends = np.cumsum(many).tolist()
             packed, size = parts.astype(self.dtype).tobytes(), self.dtype.itemsize
             odd = np.logical_or.reduceat(parts < 0, np.cumsum(many) - many).tolist()
-            for k, start, end, is_odd in zip(varied.tolist(), [0, *ends], ends, odd):
+            for k, start, end, is_odd in zip(alike.tolist(), [0, *ends], ends, odd):
                 ids[k] = self._packed(parts[start:end].tolist()) if is_odd else packed[start * size:end * size]
         return ids
 
