@@ -166,3 +166,11 @@ def test_backtest_ends_with_the_usual_holdout(spark, sf0001):
         naive["test_rows"], pytest.approx(naive["mae"]), pytest.approx(naive["smape"]))
     assert all(a["train_rows"] + a["test_rows"] == b["train_rows"] for a, b in zip(rows, rows[1:]))
     assert all(math.isfinite(r["mae"]) and math.isfinite(r["smape"]) for r in rows)
+
+
+def test_category_errors_average_to_the_whole_error(spark, sf001, fit):
+    rows = model_jobs.forecast_error_by_category(spark, sf001).collect()
+    whole = model_jobs.holdout_predictions(fit).selectExpr("count(*) n", "sum(abs(units_pred - units)) e", "sum(abs(units_roll_4 - units)) naive").first()
+    assert sum(r["test_rows"] for r in rows) == whole["n"] and len({r["category"] for r in rows}) == len(rows) > 1
+    assert sum(r["test_rows"] * r["mae"] for r in rows) == pytest.approx(whole["e"])
+    assert sum(r["test_rows"] * r["naive_mae"] for r in rows) == pytest.approx(whole["naive"])
