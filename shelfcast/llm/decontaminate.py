@@ -1,17 +1,20 @@
 """Benchmark decontamination: find test items inside training documents.
 
-The items form a small inverted index scored by BM25, and every passage of every document is a query against
-it. Items lie in blocks; for each term a block keeps the highest score that the term can add there. The sum of
-these over a passage bounds the score of every item of the block, so most blocks are skipped without
-looking at an item. Items that score above the threshold are checked word by word: enough of the question and
-enough of the answer must stand in the passage in order.
+The items form an inverted index scored by BM25, and every passage of every document is a query against it, answered by
+block-max WAND. Each word of a passage has a cursor in its posting list. The highest scores of the lists, summed in order
+of where the cursors stand, tell the first place that can reach the threshold: the pivot. All cursors skip to it, and
+items are scored only if the highest scores of the words in that block reach the threshold too. Items that score above it
+are checked word by word: enough of the question and enough of the answer must stand in the passage in order.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +31,17 @@ THRESHOLD = 0.5
 #: Shorter ones must occur there as they are.
 OVERLAP = 0.5
 ITEMS_A_BLOCK = 4
-#: Items are indexed in lots of this size; more items mean more lots, and no larger index in a task.
-ITEMS_A_LOT = 4096
-#: Long texts are searched in stretches of so many passages, which bounds the memory.
-_PASSAGES_AT_ONCE = 256
+#: Items are indexed in lots of so many words; more items mean more lots, each with a read of the documents, and no larger
+#: index in a task. Lots do not change a score.
+WORDS_A_LOT = 2_000_000
+#: Texts are searched some words at a time, in so many passages at once, which bounds the memory.
+_WORDS_AT_ONCE, _PASSAGES_AT_ONCE = 200_000, 1024
+_SLACK = 1e-9
+#: Highest scores as whole numbers, so that one sort orders them by the places of their cursors.
+_UNIT, _PLACE = 1 << 24, 32
 _K1, _B = 1.2, 0.75
 _MARKS = re.compile(r"[^\w\s]+")
+Item = tuple[int, list[str], list[str]]
 
 
 def words(text: str | None) -> list[str]:
@@ -54,85 +62,160 @@ def _share(part: list[str], near: list[str]) -> float:
     return len(runs & _runs(near, n)) / len(runs)
 
 
+def _pieces(item: Item) -> list[list[str]]:
+    """An item's words, those of long ones in pieces, so that each piece lies whole in some passage."""
+    found, half = item[1] + item[2], PASSAGE_WORDS // 2
+    return [found[at:at + half] for at in range(0, len(found), half) if at == 0 or len(found) - at >= half // 2]
+
+
+@dataclass
+class Rarity:
+    """What BM25 takes from all items together: in how many pieces each word occurs, and the mean length of a piece."""
+
+    held: Counter
+    pieces: int = 0
+    words: int = 0
+
+    def add(self, item: Item) -> None:
+        for piece in _pieces(item):
+            self.held.update(set(piece))
+            self.pieces += 1
+            self.words += len(piece)
+
+    def scores(self, piece: list[str]) -> dict[str, float]:
+        """What each word adds to the score of a piece, as a share of the score of the piece against itself."""
+        size = _K1 * (1 - _B + _B * len(piece) * self.pieces / self.words)
+        score = {t: math.log(1 + (self.pieces - self.held[t] + 0.5) / (self.held[t] + 0.5)) * n * (_K1 + 1) / (n + size)
+                 for t, n in Counter(piece).items()}
+        total = sum(score.values())
+        return {t: s / total for t, s in score.items()}
+
+
 class ItemIndex:
-    """The inverted index of one lot of items (item_id, question words, answer words).
+    """The inverted index of a lot of items (item_id, question words, answer words).
 
-    Items longer than half a passage are indexed in pieces, so that each piece lies whole in some passage.
-    Scores are shares of the score of a piece against itself.
+    Pieces of like length are neighbours, since their words have like scores. A posting list holds one entry for each
+    block in which the word occurs, with its scores there, and ends with an entry past all blocks.
     """
 
-    def __init__(self, items: list[tuple[int, list[str], list[str]]]):
+    def __init__(self, items: list[Item], rarity: Rarity):
         self.items = items
-        half = PASSAGE_WORDS // 2
-        pieces = [(k, (q + a)[at:at + half]) for k, (_, q, a) in enumerate(items) for at in range(0, len(q + a), half)
-                  if at == 0 or len(q + a) - at >= half // 2]
+        pieces = sorted(((k, p) for k, item in enumerate(items) for p in _pieces(item)), key=lambda x: len(x[1]))
         self.owner = np.array([k for k, _ in pieces], np.int64)
-        held = Counter(t for _, p in pieces for t in set(p))
-        self.terms = {t: k for k, t in enumerate(held)}
-        rarity = {t: np.log(1 + (len(pieces) - n + 0.5) / (n + 0.5)) for t, n in held.items()}
-        mean = sum(len(p) for _, p in pieces) / max(1, len(pieces))
-        blocks = -(-len(pieces) // ITEMS_A_BLOCK)
-        #: Highest score of each term in each block; the last row serves words that no item has.
-        self.highest = np.zeros((len(self.terms) + 1, blocks), np.float32)
-        self.postings: list[dict[int, list[tuple[int, float]]]] = [{} for _ in range(blocks)]
+        self.blocks = -(-len(pieces) // ITEMS_A_BLOCK)
+        self.terms: dict[str, int] = {}
+        term, place, score = [], [], []
         for k, (_, piece) in enumerate(pieces):
-            count = Counter(piece)
-            score = {t: rarity[t] * n * (_K1 + 1) / (n + _K1 * (1 - _B + _B * len(piece) / mean)) for t, n in count.items()}
-            total = sum(score.values())
-            for t, s in score.items():
-                row, block = self.terms[t], k // ITEMS_A_BLOCK
-                self.highest[row, block] = max(self.highest[row, block], s / total)
-                self.postings[block].setdefault(row, []).append((k, s / total))
-
-    def _bounds(self, rows: np.ndarray) -> np.ndarray:
-        """Per passage and block, the most that an item of the block can score; each term counts once a passage."""
-        half = np.arange(len(rows)) // (PASSAGE_WORDS // 2)
-        order = np.argsort(rows, kind="stable")
-        last = np.full(len(rows), -2)  # the half that held the word before
-        same = rows[order[1:]] == rows[order[:-1]]
-        last[order[1:][same]] = half[order[:-1][same]]
-
-        def sums(counted: np.ndarray) -> np.ndarray:
-            total = np.zeros((half[-1] + 1, self.highest.shape[1]), np.float32)
-            at = np.flatnonzero(counted & (rows < len(self.terms)))
-            if len(at):
-                first = np.flatnonzero(np.r_[True, half[at[1:]] != half[at[:-1]]])
-                total[half[at[first]]] = np.add.reduceat(self.highest[rows[at]], first, axis=0)
-            return total
-
-        bound = sums(last < half)
-        bound[:-1] += sums(last < half - 1)[1:]
-        return bound
-
-    def search(self, found: list[str]) -> list[tuple[int, int, float]]:
-        """(item, first word of the passage, score) of every passage and item from the threshold on."""
+            for t, s in rarity.scores(piece).items():
+                term.append(self.terms.setdefault(t, len(self.terms)))
+                place.append(k)
+                score.append(s)
+        place, width = np.array(place, np.int64), self.blocks + 1
+        entry = np.array(term, np.int64) * width + place // ITEMS_A_BLOCK
+        # The last list, an empty one, serves words that no item has.
+        self._entry = np.union1d(entry, np.arange(len(self.terms) + 1) * width + self.blocks)
+        self._block = self._entry % width
+        self._scores = np.zeros((len(self._entry), ITEMS_A_BLOCK))
+        self._scores[np.searchsorted(self._entry, entry), place % ITEMS_A_BLOCK] = score
+        self._highest = self._scores.max(axis=1)
+        self._first = np.searchsorted(self._entry, np.arange(len(self.terms) + 1) * width)
+        self._list_highest = np.ceil(np.maximum.reduceat(self._highest, self._first) * _UNIT).astype(np.int64)
+
+    def _wand(self, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(passage, piece, score) of all that reach the threshold, for rows of distinct term numbers, a row per passage.
+
+        The passages move on side by side, each from pivot to pivot, until no pivot is left.
+        """
+        passage, cursor, highest = np.arange(len(terms)), self._first[terms], self._list_highest[terms]
+        while len(passage):
+            at = self._block[cursor]
+            order = np.sort(at << _PLACE | highest, axis=1)
+            reached = np.cumsum(order & ((1 << _PLACE) - 1), axis=1) >= int((THRESHOLD - _SLACK) * _UNIT)
+            pivot = np.where(reached[:, -1], order[np.arange(len(order)), reached.argmax(axis=1)] >> _PLACE, self.blocks)
+            left = pivot < self.blocks
+            if not left.all():
+                passage, terms, cursor, highest, at, pivot = (x[left] for x in (passage, terms, cursor, highest, at, pivot))
+            row, column = np.nonzero(at <= pivot[:, None])
+            entry, goal = cursor[row, column], pivot[row]
+            behind = np.flatnonzero(self._block[entry] < goal)
+            entry[behind] = np.searchsorted(self._entry, terms[row[behind], column[behind]] * (self.blocks + 1) + goal[behind])
+            there = self._block[entry] == goal
+            cursor[row, column] = entry + there
+            row, entry = row[there], entry[there]
+            scored = (np.bincount(row, self._highest[entry], len(passage)) >= THRESHOLD - _SLACK)[row]
+            row, entry = row[scored], entry[scored]
+            for k in range(ITEMS_A_BLOCK if len(row) else 0):
+                score = np.bincount(row, self._scores[entry, k], len(passage))
+                hit = np.flatnonzero(score >= THRESHOLD - _SLACK)
+                yield passage[hit], pivot[hit] * ITEMS_A_BLOCK + k, score[hit]
+
+    def search(self, texts: list[list[str]]) -> Iterator[tuple[int, int, int, float]]:
+        """(text, item, first word of the passage, score) of every passage and item from the threshold on."""
         half, none = PASSAGE_WORDS // 2, len(self.terms)
-        if not self.highest.size:
-            return []
-        rows = np.fromiter((self.terms.get(w, none) for w in found), np.int64, len(found))
-        hits = []
-        for start in range(0, len(rows), _PASSAGES_AT_ONCE * half):
-            some = rows[start:start + (_PASSAGES_AT_ONCE + 1) * half]
-            for p, block in zip(*np.nonzero(self._bounds(some)[:_PASSAGES_AT_ONCE] >= THRESHOLD - 1e-4)):
-                scores: Counter[int] = Counter()
-                for row in set(some[p * half:p * half + PASSAGE_WORDS].tolist()):
-                    for piece, s in self.postings[block].get(row, ()):
-                        scores[piece] += s
-                hits += [(int(self.owner[piece]), start + int(p) * half, s) for piece, s in scores.items() if s >= THRESHOLD]
-        return hits
-
-    def leaks(self, found: list[str]) -> Iterator[tuple[int, float, float, float]]:
-        """(item_id, score, question overlap, answer overlap) of every item that the words hold, once each."""
-        best: dict[int, tuple[float, float, float]] = {}
-        for item, at, score in self.search(found):
+        # Each text fills whole halves of passages and ends with an empty one.
+        size = np.array([-(-len(found) // half) + 1 for found in texts], np.int64)
+        start = np.cumsum(size) - size
+        halves = np.full((size.sum(), half), none, np.int64)
+        for at, found in zip(start, texts):
+            halves.reshape(-1)[at * half:at * half + len(found)] = list(map(self.terms.get, found, repeat(none)))
+        text = np.repeat(np.arange(len(texts)), size)
+        passages = np.setdiff1d(np.arange(len(halves)), start + size - 1)
+        for some in np.split(passages, range(_PASSAGES_AT_ONCE, len(passages), _PASSAGES_AT_ONCE)):
+            terms = np.sort(np.hstack([halves[some], halves[some + 1]]), axis=1)
+            terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = none
+            terms.sort(axis=1)
+            terms = terms[:, :max(1, int((terms < none).sum(axis=1).max(initial=0)))]
+            for passage, piece, score in self._wand(terms):
+                at = some[passage]
+                yield from zip(text[at].tolist(), self.owner[piece].tolist(), ((at - start[text[at]]) * half).tolist(), score.tolist())
+
+    def leaks(self, texts: list[list[str]]) -> Iterator[tuple[int, int, float, float, float]]:
+        """(text, item_id, score, question overlap, answer overlap) of every item that a text holds, once each."""
+        best: dict[tuple[int, int], tuple[float, float, float]] = {}
+        for text, item, at, score in self.search(texts):
             _, question, answer = self.items[item]
             size = len(question) + len(answer)
-            near = found[max(0, at - size):at + PASSAGE_WORDS + size]
+            near = texts[text][max(0, at - size):at + PASSAGE_WORDS + size]
             shares = [_share(part, near) for part in (question, answer)]
             if min(shares) >= OVERLAP:
-                best[item] = max(best.get(item, (0.0, 0.0, 0.0)), (min(1.0, score), *shares))
-        for item, row in best.items():
-            yield self.items[item][0], *row
+                best[text, item] = max(best.get((text, item), (0.0, 0.0, 0.0)), (min(1.0, score), *shares))
+        for (text, item), row in best.items():
+            yield text, self.items[item][0], *row
+
+
+def _index_lots(items: DataFrame) -> Iterator[ItemIndex]:
+    """Indexes of bounded size over all items that have words. The items are read twice, first for what they share."""
+
+    def listed() -> Iterator[Item]:
+        for r in items.select("item_id", "question", "answer").toLocalIterator():
+            item = r.item_id, words(r.question), words(r.answer)
+            if item[1] or item[2]:
+                yield item
+
+    rarity, lot, size = Rarity(Counter()), [], 0
+    for item in listed():
+        rarity.add(item)
+    for item in listed():
+        lot.append(item)
+        size += len(item[1]) + len(item[2])
+        if size >= WORDS_A_LOT:
+            yield ItemIndex(lot, rarity)
+            lot, size = [], 0
+    if lot:
+        yield ItemIndex(lot, rarity)
+
+
+def _some_texts(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[list[str]]]]:
+    """The ids and words of a batch, some texts at a time; a longer text comes alone or last."""
+    ids, texts, size = [], [], 0
+    for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+        ids.append(doc_id)
+        texts.append(words(text.as_py()))
+        size += len(texts[-1])
+        if size >= _WORDS_AT_ONCE:
+            yield ids, texts
+            ids, texts, size = [], [], 0
+    yield ids, texts
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -143,31 +226,22 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     round; an item without words, or a text without any, is in nothing. Equal items are found each. Other columns
     are ignored. The items travel to the tasks in lots of bounded size.
     """
-    listed = ((r.item_id, words(r.question), words(r.answer)) for r in items.select("item_id", "question", "answer").toLocalIterator())
-    lots, lot = [], []
-    for item in listed:
-        if item[1] or item[2]:
-            lot.append(item)
-        if len(lot) == ITEMS_A_LOT:
-            lots, lot = [*lots, lot], []
-    shared = [docs.sparkSession.sparkContext.broadcast(x) for x in [*lots, lot] if x]
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64()),
                         ("question_overlap", pa.float64()), ("answer_overlap", pa.float64())])
 
-    def find(lot) -> callable:
+    def find(index) -> callable:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(lot.value)
             for batch in batches:
-                rows = [(doc_id, *leak) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
-                        for leak in index.leaks(words(text.as_py()))]
-                yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
+                for ids, texts in _some_texts(batch):
+                    rows = [dict(zip(schema.names, (ids[text], *leak))) for text, *leak in index.value.leaks(texts)]
+                    yield pa.RecordBatch.from_pylist(rows, schema=schema)
         return search
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts, spark = docs.select(F.col("doc_id").cast("long"), "text"), docs.sparkSession
     columns = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
-    found = texts.sparkSession.createDataFrame([], columns)
-    for lot in shared:
-        found = found.unionByName(texts.mapInArrow(find(lot), columns))
+    found = spark.createDataFrame([], columns)
+    for index in _index_lots(items):
+        found = found.unionByName(texts.mapInArrow(find(spark.sparkContext.broadcast(index)), columns))
     return found
 
 

@@ -206,6 +206,35 @@ def test_short_questions_and_answers_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k, *_ in items}
 
 
+def test_passages_find_what_a_full_bm25_search_finds():
+    rnd = random.Random(8)
+    texts = [t.split() for t in _texts(9, 60)] + [[], ["zz"], "a b".split() * 300]
+    items = [(k, texts[rnd.randrange(120)][:rnd.randint(1, 90)], rnd.choice(texts)[:rnd.randint(0, 9)]) for k in range(90)]
+    items += [(90 + k, *items[k][1:]) for k in range(5)]
+    pieces = [(k, (q + a)[at:at + 64]) for k, q, a in items for at in range(0, len(q + a), 64) if at == 0 or len(q + a) - at >= 32]
+    mean, expected = np.mean([len(p) for _, p in pieces]), {}
+    held = {w: sum(w in p for _, p in pieces) for _, p in pieces for w in p}
+    for k, piece in pieces:
+        score = {w: np.log(1 + (len(pieces) - held[w] + 0.5) / (held[w] + 0.5)) * piece.count(w) * 2.2 / (
+            piece.count(w) + 1.2 * (0.25 + 0.75 * len(piece) / mean)) for w in piece}
+        for t, text in enumerate(texts):
+            for at in range(0, len(text), 64):
+                share = sum(score[w] for w in set(text[at:at + 128]) & set(piece)) / sum(score.values())
+                if share >= 0.5 - 1e-9:
+                    expected[t, k, at] = max(share, expected.get((t, k, at), 0))
+    rarity = decontaminate.Rarity(decontaminate.Counter())
+    for item in items:
+        rarity.add(item)
+    for _ in range(2):
+        found = {}
+        for lot in (items[:30], items[30:]):  # a score depends neither on the order of items nor on their lots
+            for t, k, at, score in decontaminate.ItemIndex(lot, rarity).search(texts):
+                key = t, lot[k][0], at
+                found[key] = max(score, found.get(key, 0))
+        assert found == pytest.approx(expected) and len(found) > 200
+        rnd.shuffle(items)
+
+
 def test_shards_keep_to_their_limit(spark, odd, empty):
     docs = spark.createDataFrame([(k, "x" * (50 + k % 7)) for k in range(2000)] + [(5000, "y" * 9000), (5001, None)], "doc_id long, text string")
     path = scratch_path(spark, "shards")
