@@ -8,7 +8,7 @@ built from native column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -47,7 +47,7 @@ def fold_events(events: DataFrame) -> DataFrame:
         F.coalesce(F.col("text"), F.lit("")).alias("text"),
         F.col("role").alias("role"),
     )
-    log = events.groupBy("conv_id", "turn").agg(F.array_distinct(F.sort_array(F.collect_list(event))).alias("log"))
+    log = events.groupBy("conv_id", "turn").agg(F.sort_array(F.collect_set(event)).alias("log"))
     start = F.array_max(F.transform("log", lambda e, i: F.when(e["resets"], i + 1).otherwise(1)))
     roles = F.filter("log", lambda e: e["role"].isNotNull())
     return log.select(
@@ -66,19 +66,15 @@ def render_chats(messages: DataFrame) -> DataFrame:
     turns. Null role or text is empty.
     """
     blank = lambda c: escape(F.coalesce(F.col(c), F.lit("")))
-    parts = messages.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("turn", blank("role").alias("role"), blank("text").alias("text")))).alias("m"))
-    rendered = parts.select("conv_id", "m", F.transform(
-        "m", lambda m: F.concat(F.lit(TURN), m["role"], F.lit(TEXT), m["text"], F.lit(END))).alias("turns"))
-    ends = F.aggregate(
-        "turns", F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("ends")),
-        lambda a, t: F.struct((a["at"] + F.length(t)).alias("at"),
-                              F.concat(a["ends"], F.array(a["at"] + F.length(t) - len(END))).alias("ends")))["ends"]
-    spans = F.filter(
-        F.zip_with("m", ends, lambda m, end: F.when(
-            m["role"] == LOSS_ROLE, F.struct((end - F.length(m["text"])).alias("start"), end.alias("end")))),
-        lambda s: s.isNotNull())
-    return rendered.select("conv_id", F.array_join("turns", "").alias("formatted"), spans.alias("loss_spans"))
+    escaped = messages.select("conv_id", "turn", blank("role").alias("role"), blank("text").alias("text"))
+    rendered = escaped.withColumn("formatted", F.concat(F.lit(TURN), "role", F.lit(TEXT), "text", F.lit(END)))
+    before = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.length("formatted")).over(before).cast("int") - len(END)
+    span = F.when(F.col("role") == LOSS_ROLE, F.struct((F.col("end") - F.length("text")).alias("start"), "end"))
+    turns = rendered.withColumn("end", end).select("conv_id", F.struct("end", "formatted", span.alias("span")).alias("turn"))
+    chats = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    return chats.select("conv_id", F.array_join("turns.formatted", "").alias("formatted"),
+                        F.filter("turns.span", lambda s: s.isNotNull()).alias("loss_spans"))
 
 
 def read_chats(formatted: DataFrame) -> DataFrame:
@@ -86,12 +82,13 @@ def read_chats(formatted: DataFrame) -> DataFrame:
 
     ``loss_text`` is the text under the loss mask, all spans joined with nothing between them.
     """
-    turns = F.transform(
-        F.filter(F.split("formatted", _quoted(END)), lambda t: t != ""),
-        lambda t: F.struct(
-            unescape(F.substring_index(F.substr(t, F.lit(len(TURN) + 1)), TEXT, 1)).alias("role"),
-            unescape(F.substring_index(t, TEXT, -1)).alias("text")))
-    loss = F.transform("loss_spans", lambda s: unescape(F.substr("formatted", s["start"] + 1, s["end"] - s["start"])))
+    parts = F.filter(F.split("formatted", _quoted(END)), lambda t: t != "")
+    turns = F.transform(parts, lambda t: F.struct(
+        unescape(F.substring_index(F.substr(t, F.lit(len(TURN) + 1)), TEXT, 1)).alias("role"),
+        unescape(F.substring_index(t, TEXT, -1)).alias("text")))
+    # Each span ends where its turn does, so it is cut from the end of the turn, not counted from the start of the chat.
+    bearing = F.filter(parts, lambda t: t.startswith(TURN + LOSS_ROLE + TEXT))
+    loss = F.zip_with(bearing, "loss_spans", lambda t, s: unescape(F.right(t, s["end"] - s["start"])))
     return formatted.select("conv_id", "formatted", turns.alias("turns"), F.array_join(loss, "").alias("loss_text"))
 
 

@@ -29,5 +29,13 @@ def test_loss_spans_cover_assistant_texts_and_everything_reads_back(spark):
     assert row.formatted[slice(*row.loss_spans[2])] == texts[5]
 
 
+def test_a_very_long_chat_reads_back(spark):
+    turns = spark.range(40_000).selectExpr("1L as conv_id", "id as turn", "if(id % 2 = 0, 'user', 'assistant') as role", "concat('é', id) as text")
+    rendered = chat.render_chats(turns)
+    row, read = rendered.first(), chat.read_chats(rendered).first()
+    assert [t.text for t in read.turns] == [f"é{k}" for k in range(40_000)]
+    assert read.loss_text == "".join(row.formatted[s.start:s.end] for s in row.loss_spans) == "".join(f"é{k}" for k in range(1, 40_000, 2))
+
+
 def test_no_events_give_no_chats(spark):
     assert _chats(spark, []).count() == 0 and chat.chat_digests(spark.createDataFrame([], EVENT)).count() == 0
