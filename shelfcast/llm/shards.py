@@ -57,29 +57,47 @@ def split_buckets(sizes: DataFrame, limit: int) -> DataFrame:
         depth = deepest
 
 
-def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Write ``docs`` as one Parquet folder per shard and return the directory (shard, depth, documents, bytes).
+def _deal(docs: DataFrame, key: str, size: Column, path: str, limit: int, first: int, columns: list[str]) -> list[tuple]:
+    """Write ``columns`` of the documents into shards numbered from ``first`` on; returns the directory.
 
-    A shard holds at most ``limit`` bytes of UTF-8 text, except where one key alone is larger. Null or empty texts
-    take no bytes; rows with equal or null keys stay together. All columns are kept; one named ``shard`` is
-    replaced. An empty table gives no shards. The directory that tasks search holds one number per shard.
+    Rows that share a key but exceed the limit together are dealt once more, each by a number of its own.
     """
-    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
     sizes = materialize(docs.select(_hash(key).alias("hash"), size.alias("bytes")), "shard-sizes")
     leaves = sorted(split_buckets(sizes, limit).collect(), key=lambda r: r.prefix << (_HASH_BITS - r.depth))
     starts = np.array([r.prefix << (_HASH_BITS - r.depth) for r in leaves], np.int64)
+    whole = np.array([r.bytes <= limit or r.documents == 1 for r in leaves], bool)
+    numbers = np.where(whole, first - 1 + np.cumsum(whole), -1)
 
     @F.pandas_udf("int")
     def shard(hashes: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(starts, hashes.to_numpy(), side="right") - 1)
+        return pd.Series(numbers[np.searchsorted(starts, hashes.to_numpy(), side="right") - 1])
+
+    dealt = docs.withColumn("shard", shard(_hash(key)))
+    written = dealt.select(*columns, "shard").where("shard >= 0").repartition("shard").write
+    written.mode("append" if first else "errorifexists").partitionBy("shard").parquet(path)
+    directory = [(int(n), r.depth, r.documents, r.bytes) for n, r in zip(numbers, leaves) if n >= 0]
+    if whole.all():
+        return directory
+    row = "row".ljust(1 + max(map(len, columns)), "_")  # longer than any other name
+    rest = materialize(dealt.where("shard < 0").select(*columns, F.monotonically_increasing_id().alias(row)), "rows-of-large-keys")
+    return directory + _deal(rest, row, size, path, limit, first + len(directory), columns)
+
 
-    docs.withColumn("shard", shard(_hash(key))).repartition("shard").write.partitionBy("shard").parquet(path)
-    return docs.sparkSession.createDataFrame(
-        [(i, r.depth, r.documents, r.bytes) for i, r in enumerate(leaves)], "shard int, depth int, documents long, bytes long")
+def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Write ``docs`` as one Parquet folder per shard and return the directory (shard, depth, documents, bytes).
+
+    A shard holds at most ``limit`` bytes of UTF-8 text, except where one document alone is larger. Null or empty texts
+    take no bytes; rows with equal or null keys stay together while they fit a shard. All columns are kept; one named
+    ``shard`` is replaced. An empty table gives no shards. The directory that tasks search holds one number per shard.
+    """
+    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+    directory = _deal(docs.drop("shard"), key, size, path, limit, 0, [c for c in docs.columns if c != "shard"])
+    return docs.sparkSession.createDataFrame(directory, "shard int, depth int, documents long, bytes long")
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents into shards under the checkpoint folder and list which shard holds which document."""
-    path = scratch_path(spark, "shards")
-    write_shards(read_table(spark, tables_dir, "documents"), path)
-    return spark.read.parquet(path).select("doc_id", "shard", F.octet_length("text").alias("bytes"))
+    path, docs = scratch_path(spark, "shards"), read_table(spark, tables_dir, "documents")
+    write_shards(docs, path)
+    written = spark.read.schema(docs.drop("shard").withColumn("shard", F.lit(0)).schema).parquet(path)
+    return written.select("doc_id", "shard", F.octet_length("text").alias("bytes"))

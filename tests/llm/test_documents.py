@@ -248,6 +248,16 @@ def test_shards_keep_to_their_limit(spark, odd, empty):
     assert shards.write_shards(empty, scratch_path(spark, "shards")).count() == 0
 
 
+def test_rows_of_one_key_are_dealt_by_row_when_they_exceed_a_shard(spark):
+    docs = spark.createDataFrame([(None, "x" * 100, "mine")] * 200 + [(1, "y" * 100, "mine")] * 30 + [(2, "z", "mine")], "doc_id long, text string, row string")
+    path = scratch_path(spark, "shards")
+    directory = shards.write_shards(docs.repartition(3), path, limit=1000).collect()
+    assert all(r.bytes <= 1000 for r in directory) and len({r.shard for r in directory}) == len(directory)
+    written = spark.read.parquet(path)
+    assert {r.shard: r["count"] for r in written.groupBy("shard").count().collect()} == {r.shard: r.documents for r in directory}
+    assert written.drop("shard").exceptAll(docs).isEmpty() and written.count() == 231
+
+
 def test_language_is_right_on_held_out_documents(spark, sf001, odd, empty):
     found = language.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
     right = found.where("held_out and lang is not null").selectExpr("avg(cast(lang = lang_pred as int))").first()[0]
