@@ -64,7 +64,7 @@ def add_qc_ratios(df: DataFrame) -> DataFrame:
 def last_rows(current: DataFrame) -> DataFrame:
     """One row per series: its last week and regular price, and the lag columns that a new row after it would have.
 
-    Only the last four rows of a series matter. Each task keeps its own last four before rows move.
+    ``recent_units`` are the units of up to four last rows, the latest first. Only the last four rows of a series matter. Each task keeps its own last four before rows move.
     """
     back = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("week_end_date")))
     rows = current.withColumn("discount_pct", C.discount_pct("price", "base_price")).withColumn("back", back)
@@ -73,6 +73,7 @@ def last_rows(current: DataFrame) -> DataFrame:
         F.max(F.when(F.col("back") == 1, values)).alias("last"),
         F.max(F.when(F.col("back") == 4, F.col("units"))).alias("units_lag_4"),
         F.avg("units").alias("units_roll_4"),
+        F.sort_array(F.collect_list(F.struct("back", F.col("units").cast("double").alias("units")))).alias("recent"),
     )
     lags = {
         "units_lag_1": F.col("last.units"),
@@ -84,7 +85,25 @@ def last_rows(current: DataFrame) -> DataFrame:
         "hhs_lag_1": F.col("last.hhs"),
     }
     return last.select(*SERIES, F.col("last.week_end_date").alias("last_week"), F.col("last.base_price").alias("base_price"),
-                       *[F.coalesce(lags[c].cast("double"), F.lit(0.0)).alias(c) for c in LAG_COLUMNS])
+                       F.col("recent.units").alias("recent_units"), *[F.coalesce(lags[c].cast("double"), F.lit(0.0)).alias(c) for c in LAG_COLUMNS])
+
+
+def following_week(planned: DataFrame) -> DataFrame:
+    """The rows one week after these, with lag columns that take ``units_pred`` for what these sell.
+
+    Visits and households stay as they are.
+    """
+    recent = F.slice(F.concat(F.array("units_pred"), "recent_units"), 1, 4)
+    known = F.filter("recent_units", lambda u: u.isNotNull())
+    lags = {
+        "units_lag_1": F.get("recent_units", F.lit(0)),
+        "units_lag_4": F.get("recent_units", F.lit(3)),
+        "units_roll_4": F.aggregate(known, F.lit(0.0), lambda a, u: a + u) / F.nullif(F.size(known), F.lit(0)),
+        "price_lag_1": F.col("price"),
+        "discount_lag_1": F.col("discount_pct"),
+    }
+    moved = planned.withColumns({"recent_units": recent, "week_end_date": F.date_add("week_end_date", 7)}).drop("units_pred")
+    return add_calendar(moved.withColumns({c: F.coalesce(v.cast("double"), F.lit(0.0)) for c, v in lags.items()}))
 
 
 def series_gaps(current: DataFrame) -> DataFrame:

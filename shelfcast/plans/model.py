@@ -19,7 +19,7 @@ from shelfcast.operators import model as mdl
 from shelfcast.operators import policy as pol
 from shelfcast.operators import split
 from shelfcast.operators.dimensions import join_products, join_stores
-from shelfcast.operators.features import add_calendar, last_rows
+from shelfcast.operators.features import add_calendar, add_price_promo, following_week, last_rows
 from shelfcast.operators.frame import PRODUCT_ATTRIBUTES, STORE_ATTRIBUTES
 from shelfcast.operators.metrics import error_aggregates, evaluate_forecast
 from shelfcast.operators.metrics import metrics_long as long_metrics
@@ -27,7 +27,7 @@ from shelfcast.plans import inputs
 from shelfcast.plans.recommend import RunInputs, run_inputs, write_recommendations
 from shelfcast.plans.reports import METRICS_REPORT_SCHEMA
 from shelfcast.plans.sql import CUT_CTE, with_ctes
-from shelfcast.schemas import CATEGORICAL_INPUTS, KEY, NUMERIC_INPUTS
+from shelfcast.schemas import CATEGORICAL_INPUTS, FLAGS, KEY, NUMERIC_INPUTS, SERIES
 from shelfcast.session import materialize, scratch_path
 from shelfcast.sources.tables import read_report, read_table, write_report
 
@@ -213,6 +213,20 @@ def recommend_next_week(spark: SparkSession, tables_dir: str, report_path: str |
     return write_recommendations(recs, report_path, recs.columns)
 
 
+def forecast_next_weeks(spark: SparkSession, tables_dir: str, weeks: int = 8) -> DataFrame:
+    """Demand of every store and product in each of the coming weeks at regular price, by the saved demand model.
+
+    A week's forecast counts as sales in the lags of the weeks after it, so each week is written before the next one.
+    """
+    model, rows, done = saved_model(spark, fitted_run(spark, tables_dir)), next_week_contexts(spark, tables_dir), []
+    for horizon in range(1, weeks + 1):
+        planned = add_price_promo(rows.withColumns({"price": F.col("base_price"), **{f: F.lit(0) for f in FLAGS}}))
+        done.append(materialize(mdl.predict_units(model, planned).withColumn("horizon", F.lit(horizon)), "forecast"))
+        rows = following_week(done[-1])
+    return reduce(DataFrame.unionByName, done).select(
+        *SERIES, "horizon", "week_end_date", "base_price", "units_lag_1", "units_lag_4", "units_roll_4", "units_pred")
+
+
 def rank_promo_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each store's products per holdout week, ranked by the revenue that a promotion is predicted to add."""
     fit = fitted_run(spark, tables_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.cross_effects import cross_promo_effects
 from shelfcast.operators.drift import input_drift
+from shelfcast.operators.payback import promo_payback
 
 ROWS = "week_end_date date, store_num int, upc bigint, units bigint, is_promo int, category string"
 WEEKS = [dt.date(2021, 1, 2) + dt.timedelta(7 * i) for i in range(5)]
@@ -36,6 +37,20 @@ def test_stores_without_both_kinds_of_week_and_weeks_of_own_promotion_are_left_o
     assert (r["stores"], r["promo_weeks"], r["units"], r["expected_units"], r["effect"]) == (1, 1, 3, 0.0, None)
 
 
+def payback(spark, units, promoted, days=None, category=" Bars"):
+    days = days or [7 * k for k in range(len(units))]
+    rows = [(WEEKS[0] + dt.timedelta(d), 1, 1, u, p, category) for d, u, p in zip(days, units, promoted)]
+    return [tuple(r) for r in promo_payback(spark.createDataFrame(rows, ROWS)).collect()]
+
+
+def test_sales_after_a_promotion_count_against_it(spark):
+    assert payback(spark, [10, 10, 20, 6, 10], [0, 0, 1, 0, 0]) == [("BARS", 1, 20, 10.0, 16, 20.0, 6.0)]
+    assert payback(spark, [9, 10, 10], [1, 1, 0], category=None) == []  # nothing sold at normal terms before
+    # The last four plain rows before count, across a gap; a gap also ends a promotion, and the next one the weeks after it.
+    assert payback(spark, [99, 1, 2, 3, 6, 8, 9, 5, 7, 50], [0, 0, 0, 0, 0, 1, 1, 0, 1, 0], [0, 7, 14, 21, 35, 42, 56, 63, 70, 105]) == [
+        ("BARS", 3, 24, 3.0 + 3.0 + 4.0, 5, 3.0, 16.0)]
+
+
 def drift_of(spark, rows, schema="part string, x double, c string"):
     frame = spark.createDataFrame(rows, schema)
     return {r["input"]: r for r in input_drift(frame, F.col("part") == "history", ["x"], ["c"]).collect()}

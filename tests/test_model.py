@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 
 import pytest
@@ -5,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import model as mdl
 from shelfcast.plans import frame as frame_jobs
+from shelfcast.plans import inputs
 from shelfcast.plans import model as model_jobs
 from shelfcast.schemas import CATEGORICAL_INPUTS, KEY, NUMERIC_INPUTS, POLICIES
 
@@ -127,6 +129,20 @@ def test_next_week_for_every_series(spark, sf001, fit):
             assert pair["penalised"]["score_penalised"] >= pair["revenue_only"]["score_penalised"]
 
 
+def test_forecasts_count_as_sales_in_later_weeks(spark, sf001, fit):
+    rows = {(r.store_num, r.upc, r.horizon): r for r in model_jobs.forecast_next_weeks(spark, sf001, weeks=5).collect()}
+    sales = inputs.current_rows(spark, sf001, columns=("units",)).orderBy("week_end_date").toPandas()
+    assert len(rows) == 5 * sales[["store_num", "upc"]].drop_duplicates().shape[0]
+    for (store, upc), series in list(sales.groupby(["store_num", "upc"]))[:50]:
+        units = series.units.tolist()
+        for horizon in range(1, 6):
+            r = rows[store, upc, horizon]
+            assert r.units_lag_1 == units[-1] and r.units_lag_4 == (units[-4] if len(units) > 3 else 0)
+            assert r.units_roll_4 == pytest.approx(sum(units[-4:]) / len(units[-4:])) and 0 <= r.units_pred < float("inf")
+            assert r.week_end_date == sales.week_end_date.max() + dt.timedelta(7 * horizon)
+            units.append(r.units_pred)
+
+
 def test_slots_rank_every_holdout_row(spark, sf001, fit):
     ranks = {}
     for r in model_jobs.rank_promo_slots(spark, sf001).collect():

@@ -57,6 +57,7 @@ CASES = {
     "promo_lift_by_category": (reports.promo_lift_by_category, reports.PROMO_LIFT_BY_CATEGORY_SQL),
     "price_elasticity_by_category": (reports.price_elasticity_by_category,
                                      reports.PRICE_ELASTICITY_BY_CATEGORY_SQL),
+    "promo_payback": (reports.promo_payback, reports.PROMO_PAYBACK_SQL),
     "cross_promo_effects": (reports.cross_promo_effects, reports.CROSS_PROMO_EFFECTS_SQL),
     "input_drift_report": (reports.input_drift_report, reports.INPUT_DRIFT_REPORT_SQL),
     "encode_categoricals": (model.encode_categoricals, model.ENCODE_CATEGORICALS_SQL),
