@@ -139,3 +139,15 @@ def test_a_long_settings_table_returns_every_setting(spark, monkeypatch):
     configs = [pol.PolicyConfig(config_id=k) for k in range(8)]
     found = pol.recommend_sweep(contexts, configs, {pol.DEFAULT_COMBO_CAP: [(0, 0, 0, 0)]})
     assert {r.config_id for r in found.select("config_id").collect()} == set(range(8))
+
+
+def test_candidates_are_compared_in_the_task_that_made_them(spark, monkeypatch):
+    monkeypatch.setattr(pol, "CANDIDATES_A_TASK", 10)
+    contexts = spark.createDataFrame([(W, s, 1, "VALUE", "OH", 2.0, 3.0) for s in range(100)], CTX)
+    combos = [(1, 0, 0, 0), (2, 1, 0, 0)]
+    for recs in (pol.recommend(contexts, pol.PolicyConfig(), combos),
+                 pol.recommend_sweep(contexts, [pol.PolicyConfig(promo_combo_cap=2)], {2: combos})):
+        plan = recs._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1 and plan.index("Generate") < plan.index("Exchange")
+        assert recs.rdd.getNumPartitions() == 80  # 100 contexts with 8 candidates each
+        assert recs.count() == 200
