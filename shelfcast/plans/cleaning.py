@@ -17,7 +17,7 @@ from shelfcast.plans.sql import (
     with_ctes,
 )
 from shelfcast.schemas import LOAD_ORDER, MOVEMENT_COLUMNS
-from shelfcast.session import scratch_path
+from shelfcast.session import materialize, scratch_path
 from shelfcast.sources import workbooks as wb
 from shelfcast.sources.tables import read_table, read_written, write_table
 
@@ -77,16 +77,19 @@ def first_rows(movement: DataFrame, n: int, order: tuple[str, ...] = LOAD_ORDER,
                identity: tuple[str, ...] = ("source_file", "source_row")) -> DataFrame:
     """The first ``n`` distinct rows in load order.
 
-    Fast path: each task keeps its ``n`` first rows and the merged top ``n`` is
-    deduplicated; that is exact whenever the top ``n`` holds ``n`` distinct rows.
-    Otherwise (repeats near the top, or fewer distinct rows than ``n``) the
-    table is deduplicated first.
+    Each pass keeps the first rows behind those found so far, so that no task holds or sorts more than it returns.
+    Copies of the last row found are passed over; where repeats fill a pass, the next one takes more rows.
     """
-    ordered = [F.col(c) for c in order]
-    top = movement.orderBy(*ordered).limit(n).dropDuplicates(list(identity))
-    if top.count() == n:
-        return top.orderBy(*ordered)
-    return movement.dropDuplicates(list(identity)).orderBy(*ordered).limit(n)
+    place, found, rest, take = F.struct(*order), None, movement, n
+    while True:
+        top = materialize(rest.orderBy(*order).limit(take), "first-rows")
+        found = top if found is None else found.unionByName(top)
+        distinct = found.dropDuplicates(list(identity))
+        if top.count() < take or distinct.count() >= n:
+            return distinct.orderBy(*order).limit(n)
+        last = F.broadcast(top.agg(F.max(place).alias("_last")))
+        rest = movement.join(last, place > F.col("_last")).drop("_last")
+        take = min(2 * take, 64 * n)
 
 
 def first_movement_rows(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:

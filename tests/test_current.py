@@ -109,3 +109,14 @@ def test_repartitioning_changes_no_current_row(spark):
     a = sorted(tuple(r) for r in current_movement(df).collect())
     b = sorted(tuple(r) for r in current_movement(df.repartition(13)).collect())
     assert a == b
+
+
+def test_first_rows_need_no_pass_that_removes_all_repeats(spark, scratch):
+    from shelfcast.plans.cleaning import first_rows
+
+    path = f"{scratch}/loads"
+    loads = spark.range(400).selectExpr("timestamp_seconds(id div 40) AS loaded_at", "'f' AS source_file", "id div 40 AS source_row")
+    loads.write.parquet(path)
+    found = first_rows(spark.read.parquet(path), 5)
+    assert [r["source_row"] for r in found.collect()] == [0, 1, 2, 3, 4]
+    assert not any(path in f for f in found.inputFiles())  # the loads were not sorted or grouped as a whole
