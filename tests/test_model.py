@@ -190,3 +190,26 @@ def test_category_errors_average_to_the_whole_error(spark, sf001, fit):
     assert sum(r["test_rows"] for r in rows) == whole["n"] and len({r["category"] for r in rows}) == len(rows) > 1
     assert sum(r["test_rows"] * r["mae"] for r in rows) == pytest.approx(whole["e"])
     assert sum(r["test_rows"] * r["naive_mae"] for r in rows) == pytest.approx(whole["naive"])
+
+
+def test_values_of_a_wide_category_stay_apart_in_two_small_inputs(spark):
+    stores = list(range(1, 12))
+    history = tiny_history(spark, stores).withColumn("units", F.lit(20) - F.col("store_num"))
+    labels = mdl.labels_by_sales(history, mdl.category_labels(mdl.category_slots(history)), most=4)
+    assert labels["store_num"] == [str(s) for s in reversed(stores)]  # by rising sales
+    stages = mdl.tree_input_stages(labels, bins=4, most=4, groups=3)
+    rows = tiny_history(spark, [*stores, 99])
+    encoded = mdl.Pipeline(stages=stages).fit(history).transform(rows).select("store_num", "features").collect()
+    inputs_of = {r["store_num"]: tuple(r["features"].toArray()[:2]) for r in encoded}
+    assert len(set(inputs_of.values())) == len(stores) + 1  # the unseen store has inputs of its own
+    assert {g for g, _ in inputs_of.values()} == {0, 1, 2, 3} and max(p for _, p in inputs_of.values()) == 4
+    many = {"store_num": [str(k) for k in range(200_000)]}
+    assert mdl.regressor(mdl.DemandModelParams(), many).getMaxBins() <= mdl.MOST_BINS
+
+
+def test_a_model_with_a_wide_category_scores_candidates(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(mdl, "wide_categories", lambda labels, most=0: ["store_num"])
+    fit = model_jobs.fitted_run(spark, sf0001, mdl.DemandModelParams(max_iter=2, max_depth=2, seed=7))
+    assert [c for c, _ in mdl.feature_importances(fit.model)] == [*CATEGORICAL_INPUTS, *NUMERIC_INPUTS]
+    recs = model_jobs.recommend_with_model(fit, fit.model)
+    assert recs.where("units_pred >= 0").count() == 2 * fit.run.holdout.count()
