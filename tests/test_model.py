@@ -1,3 +1,4 @@
+import dataclasses
 import datetime as dt
 import math
 
@@ -213,3 +214,9 @@ def test_a_model_with_a_wide_category_scores_candidates(spark, sf0001, monkeypat
     assert [c for c, _ in mdl.feature_importances(fit.model)] == [*CATEGORICAL_INPUTS, *NUMERIC_INPUTS]
     recs = model_jobs.recommend_with_model(fit, fit.model)
     assert recs.where("units_pred >= 0").count() == 2 * fit.run.holdout.count()
+
+
+def test_the_tree_learner_keeps_no_node_of_every_row_for_shallow_trees():
+    params = mdl.DemandModelParams()
+    assert not mdl.regressor(params, {}).getCacheNodeIds()
+    assert mdl.regressor(dataclasses.replace(params, max_depth=12), {}).getCacheNodeIds()
