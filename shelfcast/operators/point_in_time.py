@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import discount_pct, utc_date
 from shelfcast.operators.current import candidates, latest_per_key
+from shelfcast.operators.features import deal_series
 from shelfcast.schemas import KEY, LAG_COLUMNS, SERIES
 
 DAYS_BEFORE_WEEK_END = 6
@@ -38,7 +39,7 @@ def daily_versions(movement: DataFrame, workbook_movement: DataFrame | None = No
     return latest_per_key(rows.select(*KEY, "load_day", "loaded_at", "source_file", "source_row", *_VALUES), (*KEY, "load_day"))
 
 
-def _events(versions: DataFrame) -> DataFrame:
+def _events(versions: DataFrame, count: int) -> DataFrame:
     """Each version at the day from which weeks see it, and each key once more, asking at its own week's day."""
     first = F.row_number().over(Window.partitionBy(*SERIES, "week_end_date").orderBy("load_day")) == 1
     day = F.unix_date("week_end_date")
@@ -48,7 +49,7 @@ def _events(versions: DataFrame) -> DataFrame:
         F.struct("week_end_date", "load_day", *_VALUES).alias("version"),
     )
     asked = F.struct(day.alias("day"), F.lit(True).alias("asks"), F.lit(None).alias("version"))
-    rows = versions.repartition(*SERIES).select("*", first.alias("first"))
+    rows = deal_series(versions, count).select("*", first.alias("first"))
     return rows.select(*SERIES, "week_end_date", "load_day", "first",
                        F.inline(F.when(F.col("first"), F.array(shown, asked)).otherwise(F.array(shown))))
 
@@ -67,7 +68,8 @@ def known_lags(movement: DataFrame, workbook_movement: DataFrame | None = None)
     # Weeks ask before the versions of their own day, which they must not see.
     line = Window.partitionBy(*SERIES).orderBy("day", F.col("asks").desc(), "week_end_date", "load_day")
     before = line.rowsBetween(Window.unboundedPreceding, -1)
-    rows = _events(daily_versions(movement, workbook_movement))
+    loaded = movement.count() + (0 if workbook_movement is None else workbook_movement.count())
+    rows = _events(daily_versions(movement, workbook_movement), 2 * loaded)  # a version and a question for each row at most
     rows = rows.withColumn("known_rows", F.count(F.when(F.col("first") & ~F.col("asks"), 1)).over(before))
     for place in range(1, LAST_WEEKS + 1):
         rows = rows.withColumn(f"last_{place}", F.max("version").over(before))

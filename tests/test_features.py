@@ -1,6 +1,8 @@
 import datetime as dt
 
-from shelfcast.operators.features import add_lag_features, add_price_promo, series_gaps
+from pyspark.sql import functions as F
+
+from shelfcast.operators.features import ROWS_A_TASK, add_lag_features, add_price_promo, deal_series, series_gaps
 
 BASE = dt.date(2020, 1, 4)
 
@@ -42,3 +44,11 @@ def test_series_are_independent(spark):
 def test_gap_report(spark):
     got = series_gaps(series(spark, [1, 2, 5, 6, 9], [1, 1, 1, 1, 1])).first()
     assert (got["weeks"], got["missing_weeks"], got["longest_gap"]) == (5, 4, 2)
+
+
+def test_series_are_dealt_over_as_many_tasks_as_their_rows_need(spark):
+    rows = spark.range(100).selectExpr("cast(id % 10 as int) store_num", "id % 5 upc", "id")
+    dealt = deal_series(rows, 40 * ROWS_A_TASK + 1)
+    assert dealt.rdd.getNumPartitions() == 41
+    places = dealt.withColumn("task", F.spark_partition_id()).groupBy("store_num", "upc").agg(F.countDistinct("task").alias("tasks"))
+    assert {r["tasks"] for r in places.collect()} == {1}
