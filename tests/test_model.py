@@ -216,7 +216,7 @@ def test_a_model_with_a_wide_category_scores_candidates(spark, sf0001, monkeypat
     assert recs.where("units_pred >= 0").count() == 2 * fit.run.holdout.count()
 
 
-def test_the_tree_learner_keeps_no_node_of_every_row_for_shallow_trees():
+def test_the_tree_learner_keeps_no_node_of_every_row_for_shallow_trees(spark):
     params = mdl.DemandModelParams()
     assert not mdl.regressor(params, {}).getCacheNodeIds()
     assert mdl.regressor(dataclasses.replace(params, max_depth=12), {}).getCacheNodeIds()
