@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from shelfcast.operators.features import ROWS_A_TASK, add_lag_features, add_price_promo, deal_series, series_gaps
+from shelfcast.plans import inputs
 
 BASE = dt.date(2020, 1, 4)
 
@@ -52,3 +53,10 @@ def test_series_are_dealt_over_as_many_tasks_as_their_rows_need(spark):
     assert dealt.rdd.getNumPartitions() == 41
     places = dealt.withColumn("task", F.spark_partition_id()).groupBy("store_num", "upc").agg(F.countDistinct("task").alias("tasks"))
     assert {r["tasks"] for r in places.collect()} == {1}
+
+
+def test_the_frame_of_large_tables_keeps_all_cores_busy(spark, sf0001, monkeypatch):
+    cores, loads = spark.sparkContext.defaultParallelism, inputs.movement(spark, sf0001).count()
+    monkeypatch.setattr("shelfcast.operators.features.ROWS_A_TASK", loads // (2 * cores))
+    tasks = inputs.frame(spark, sf0001).rdd.getNumPartitions()
+    assert tasks > cores and tasks % cores == 0
