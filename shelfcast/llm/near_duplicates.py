@@ -2,8 +2,9 @@
 
 Two documents link when their shingle sets have a Jaccard similarity of 0.75 or more. All shingles stand in one
 global order, rare ones first. A pair that links shares one of its rarest shingles, which finds the
-candidates. The shingles are cut into fragments; the overlap of a pair is counted in each fragment apart, and
-the counts are summed. Equal sets are compared once, and within a group that is already connected no further
+candidates. A short sketch of each set tells of most candidates that they cannot link. For the others the shingles are
+cut into fragments; the overlap of a pair is counted in each fragment apart, and the counts are summed. Shingles take
+much more room than the text they come from, so they are never kept, but made anew where they are needed. Equal sets are compared once, and within a group that is already connected no further
 pair is looked at, so a group of copies costs as much as its size and not its square.
 """
 
@@ -69,19 +70,34 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, _ROWS_AT_ONCE)
 
 
+def _sketch(grams: np.ndarray) -> bytes:
+    """A bit for each class of shingles that occurs, with one to two classes a shingle. Half as many classes are the halves joined by or."""
+    classes = 1 << max(3, (len(grams) - 1).bit_length())
+    marks = np.zeros(classes, np.uint8)
+    marks[(grams >> np.uint64(8)).astype(np.int64) & (classes - 1)] = 1
+    return np.packbits(marks, bitorder="little").tobytes()
+
+
+def _most_common(a: bytes, b: bytes, size_a: int, size_b: int) -> int:
+    """The most shingles that sets of these sketches and sizes can share: each class that only one of them has holds one that the other lacks."""
+    short = min(len(a), len(b))
+    x, y = (np.bitwise_or.reduce(np.frombuffer(s, np.uint8).reshape(-1, short), axis=0) for s in (a, b))
+    return min(size_a - int(np.bitwise_count(x & ~y).sum()), size_b - int(np.bitwise_count(y & ~x).sum()))
+
+
 def _shingle_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, set_id (equal for equal sets, null for an empty one), size and packed shingles."""
+    """doc_id, set_id (equal for equal sets, null for an empty one), size and sketch of the shingle set, and the text."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in _slices(batches):
             found = [shingles(t.as_py()) for t in some.column("text")]
-            packed = [_pack(g) for g in found]
-            ids = [xxhash.xxh64_intdigest(p) - (1 << 63) if p else None for p in packed]
+            ids = [xxhash.xxh64_intdigest(_pack(g)) - (1 << 63) if len(g) else None for g in found]
             yield pa.record_batch([some.column("doc_id"), pa.array(ids, pa.int64()), pa.array(map(len, found), pa.int64()),
-                                   pa.array(packed, pa.binary())], names=["doc_id", "set_id", "size", "grams"])
+                                   pa.array(map(_sketch, found), pa.binary()), some.column("text")],
+                                  names=["doc_id", "set_id", "size", "sketch", "text"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sets, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, set_id long, size long, grams binary")
+        sets, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, set_id long, size long, sketch binary, text string")
 
 
 def _hot_cells(sets: DataFrame) -> np.ndarray:
@@ -94,8 +110,8 @@ def _hot_cells(sets: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(cells, np.int64)
         for batch in batches:
-            for grams in batch.column("grams"):
-                np.add.at(counts, (_unpack(grams.as_py()) >> np.uint64(_GRAM_BITS - _CELL_BITS)).astype(np.int64), 1)
+            for text in batch.column("text"):
+                np.add.at(counts, (shingles(text.as_py()) >> np.uint64(_GRAM_BITS - _CELL_BITS)).astype(np.int64), 1)
         parts = [c.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes() for c in np.split(counts, blocks)]  # alike bytes together pack well
         yield pa.record_batch([pa.array(range(blocks), pa.int32()), pa.array(parts, pa.binary())], names=["block", "counts"])
 
@@ -103,7 +119,7 @@ def _hot_cells(sets: DataFrame) -> np.ndarray:
         total = sum(np.frombuffer(c, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64) for c in rows["counts"])
         return pd.DataFrame({"block": rows["block"][:1], "counts": [total.tobytes()]})
 
-    summed = sets.select("grams").mapInArrow(count, "block int, counts binary").groupBy("block").applyInPandas(add, "block int, counts binary")
+    summed = sets.select("text").mapInArrow(count, "block int, counts binary").groupBy("block").applyInPandas(add, "block int, counts binary")
     parts = dict(summed.collect())
     counts = np.concatenate([np.frombuffer(parts[b], np.int64) for b in range(blocks)]) if parts else np.zeros(cells)
     usual = max(1.0, float(np.median(counts)))
@@ -131,8 +147,8 @@ def _may_link(a: str, b: str) -> Column:
     return F.least(sizes[0] - at(a), sizes[1] - at(b)) >= _least_overlap(*sizes)
 
 
-def _partial_overlaps(pairs: DataFrame, sets: DataFrame, fragments: range) -> DataFrame:
-    """For pairs (a, b): the common shingles of each pair in these fragments, and how many shingles each side has there.
+def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """For pairs (a, b): how many shingles they have in common.
 
     Only sets that occur in a pair are sent. A bit for each possible remainder of a set_id tells which these are; a
     set that shares its remainder with one of them is sent in vain, and joins with nothing.
@@ -149,12 +165,12 @@ def _partial_overlaps(pairs: DataFrame, sets: DataFrame, fragments: range) -> Da
         wanted_bits, sent = np.unpackbits(wanted.value.view(np.uint8), bitorder="little"), set()
         for some in _slices(batches):
             rows = []
-            for k, grams in zip(some.column("set_id").to_pylist(), some.column("grams")):
+            for k, text in zip(some.column("set_id").to_pylist(), some.column("text")):
                 if wanted_bits[k % (1 << bits)] and k not in sent:
                     sent.add(k)
-                    whole = _unpack(grams.as_py())
+                    whole = shingles(text.as_py())
                     fragment = whole & np.uint64(FRAGMENTS - 1)
-                    rows += [(k, f, _pack(whole[fragment == f])) for f in fragments]
+                    rows += [(k, f, _pack(whole[fragment == f])) for f in range(FRAGMENTS)]
             columns = zip(*rows) if rows else [[]] * 3
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.binary()))],
                                   names=["set_id", "fragment", "grams"])
@@ -163,30 +179,32 @@ def _partial_overlaps(pairs: DataFrame, sets: DataFrame, fragments: range) -> Da
         for some in _slices(batches):
             common = [len(np.intersect1d(_unpack(x.as_py()), _unpack(y.as_py()), assume_unique=True))
                       for x, y in zip(some.column("left"), some.column("right"))]
-            sizes = [[len(x.as_py()) // 8 for x in some.column(c)] for c in ("left", "right")]
-            yield pa.RecordBatch.from_arrays([*some.columns[:2], *(pa.array(c, pa.int64()) for c in (common, *sizes))],
-                                             names=["a", "b", "common", "in_a", "in_b"])
+            yield pa.RecordBatch.from_arrays([*some.columns[:2], pa.array(common, pa.int64())], names=["a", "b", "common"])
 
-    cuts = (sets.select("set_id", "grams").mapInArrow(cut, "set_id long, fragment int, grams binary")
+    cuts = (sets.select("set_id", "text").mapInArrow(cut, "set_id long, fragment int, grams binary")
             .dropDuplicates(["set_id", "fragment"]))
     side = lambda c, name: cuts.select(F.col("set_id").alias(c), "fragment", F.col("grams").alias(name))
-    spread = pairs.select("a", "b", F.explode(F.array(*[F.lit(f) for f in fragments])).alias("fragment"))
+    spread = pairs.select("a", "b", F.explode(F.array(*[F.lit(f) for f in range(FRAGMENTS)])).alias("fragment"))
     joined = spread.join(side("a", "left"), ["a", "fragment"]).join(side("b", "right"), ["b", "fragment"])
-    counted = joined.select("a", "b", "left", "right").mapInArrow(count, "a long, b long, common long, in_a long, in_b long")
-    return counted.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("common", "in_a", "in_b")])
+    counted = joined.select("a", "b", "left", "right").mapInArrow(count, "a long, b long, common long")
+    return counted.groupBy("a", "b").agg(F.sum("common").alias("common"))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b, size_a, size_b) that link.
+    """The pairs (a, b, size_a, size_b) that link. Shingles are compared only where the sketches leave room for a link."""
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _slices(batches):
+            columns = [some.column(c).to_pylist() for c in ("left", "right", "size_a", "size_b", "least")]
+            room = [_most_common(*of_pair) >= least for *of_pair, least in zip(*columns)]
+            yield some.select(["a", "b", "size_a", "size_b"]).filter(pa.array(room, pa.bool_()))
 
-    The first fragment alone rules most others out: even if all the rest were common, they would not link.
-    """
     least = _least_overlap(F.col("size_a"), F.col("size_b"))
-    rest = F.least(F.col("size_a") - F.col("in_a"), F.col("size_b") - F.col("in_b"))
-    first = _partial_overlaps(pairs, sets, range(1)).join(pairs, ["a", "b"]).where(F.col("common") + rest >= least)
-    first = materialize(first.select("a", "b", "size_a", "size_b", F.col("common").alias("before")), "pairs")
-    return (_partial_overlaps(first, sets, range(1, FRAGMENTS)).join(first, ["a", "b"])
-            .where(F.col("common") + F.col("before") >= least).select("a", "b"))
+    sketches = sets.select("set_id", "sketch").dropDuplicates(["set_id"])
+    side = lambda c, name: sketches.select(F.col("set_id").alias(c), F.col("sketch").alias(name))
+    joined = pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").withColumn("least", least)
+    close = materialize(joined.mapInArrow(possible, "a long, b long, size_a long, size_b long"), "pairs")
+    return _overlaps(close, sets).join(close, ["a", "b"]).where(F.col("common") >= least).select("a", "b")
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -211,7 +229,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     Other columns are ignored. No documents, no rows.
     """
     spark = docs.sparkSession
-    sets = materialize(_shingle_sets(docs), "shingle-sets")
+    sets = materialize(_shingle_sets(docs), "shingle-sets", compression="zstd")
     filled = sets.where("set_id is not null")
     hot = spark.sparkContext.broadcast(_hot_cells(filled))
 
@@ -219,10 +237,10 @@ def link_documents(docs: DataFrame) -> DataFrame:
         sent: set[int] = set()
         for some in _slices(batches):
             parts = []
-            for k, grams in zip(some.column("set_id").to_pylist(), some.column("grams")):
+            for k, text in zip(some.column("set_id").to_pylist(), some.column("text")):
                 if k not in sent:
                     sent.add(k)
-                    order = _ordered(_unpack(grams.as_py()), hot.value)
+                    order = _ordered(shingles(text.as_py()), hot.value)
                     first = order[:len(order) - -(-PERCENT * len(order) // 100) + 1]
                     at = np.flatnonzero(np.r_[True, first[1:] != first[:-1]])
                     heat = min(4095, int(100 * (order >> np.uint64(_SHORT_BITS)).mean()))
@@ -232,7 +250,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
     # 1. Each set is compared with one that shares one of its rarest shingles: the hottest, which holds most of what the
     #    others have in common and so stands in the middle of a group of edited copies.
-    rare = filled.select("set_id", "grams").mapInArrow(rarest, "gram long, id long, spot long")
+    rare = filled.select("set_id", "text").mapInArrow(rarest, "gram long, id long, spot long")
     one = F.struct(F.shiftright("spot", _SIZE_BITS + _AT_BITS).alias("heat"), "id", "spot")
     spread = F.shiftright("gram", _SHORT_BITS) >= _SPREAD_HEAT
     part = F.when(spread, F.col("id").bitwiseAND(_SPREAD_PARTS - 1)).otherwise(0)

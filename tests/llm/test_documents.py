@@ -162,6 +162,23 @@ def test_every_shingle_of_a_very_long_text_counts():
     assert len(near_duplicates.shingles(" ".join(map(str, range(n))))) == n - near_duplicates.WORDS + 1
 
 
+def test_sketches_rule_out_strangers_and_no_pair_that_links():
+    for n in (6, 60, 700, 9000):
+        text = [f"w{k}" for k in range(n)]
+        a, near, longer, other = (near_duplicates.shingles(" ".join(t)) for t in (
+            text, [*text[:-1], "end"], [*text, *(f"x{k}" for k in range(n // 4))], [f"y{k}" for k in range(n)]))
+        room = lambda b: near_duplicates._most_common(*map(near_duplicates._sketch, (a, b)), len(a), len(b))
+        for b in (a, near, longer):
+            assert room(b) >= len(np.intersect1d(a, b))
+        assert n < 60 or room(other) < 0.85 * len(a)
+
+
+def test_shingles_are_not_kept(spark):
+    docs = spark.createDataFrame([(k, " ".join(f"w{k * j % 89}" for j in range(2000))) for k in range(1, 40)], "doc_id long, text string")
+    row = near_duplicates._shingle_sets(docs).where("doc_id = 7").first()
+    assert sum(len(v) for v in row if isinstance(v, (bytes, bytearray))) < row["size"]
+
+
 def test_fingerprints_follow_the_next_document(spark, odd, empty):
     rows = fingerprints.fingerprint_neighbours(odd, fingerprints.fit_lexicon(odd)).collect()
     found = {r.doc_id: r for r in rows}
