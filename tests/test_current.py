@@ -3,6 +3,8 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from shelfcast.operators.current import current_movement, movement_quarantine, restated_keys
 from shelfcast.schemas import MOVEMENT_SCHEMA
 
@@ -120,3 +122,16 @@ def test_first_rows_need_no_pass_that_removes_all_repeats(spark, scratch):
     found = first_rows(spark.read.parquet(path), 5)
     assert [r["source_row"] for r in found.collect()] == [0, 1, 2, 3, 4]
     assert not any(path in f for f in found.inputFiles())  # the loads were not sorted or grouped as a whole
+
+
+def test_large_tables_are_merged_in_tasks_of_bounded_size(spark, monkeypatch):
+    rows = [row(u, f, u, ts(d), W + dt.timedelta(weeks=w), store) for store in range(60) for w in range(4)
+            for u, f, d in ((1, "a", 5), (2, "b", 6))]
+    loads = rows_df(spark, rows + [row(7, "c", 1, ts(7), store=99)] * 400)  # one row, loaded again and again
+    expected = sorted(tuple(r) for r in current_movement(loads).collect())
+    monkeypatch.setattr("shelfcast.operators.features.ROWS_A_TASK", 100)
+    merged = current_movement(loads, count=loads.count())
+    assert sorted(tuple(r) for r in merged.collect()) == expected and len(expected) == 241
+    assert merged.rdd.getNumPartitions() >= 880 / 100
+    tasks = merged.groupBy("store_num", F.spark_partition_id()).count().groupBy("store_num").count()
+    assert {r["count"] for r in tasks.collect()} == {1}
